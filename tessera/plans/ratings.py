@@ -332,3 +332,49 @@ def ratings_quarantine_job(
     clean = spark.read.parquet(clean_path).select("seq", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"))
     rejected = spark.read.parquet(quarantine_path).select("seq", F.lit("rejected").alias("status"), "reason")
     return clean.unionByName(rejected)
+
+
+# ---------------------------------------------------------------- bounded-memory estimates
+
+# HyperLogLog with 2^15 registers: relative standard error about 0.6 %.
+DISTINCT_LG_K = 15
+# Frequent-items sketch size: counts off by at most about 3.5 / 16384 of all rows.
+TOP_K_ITEMS_TRACKED = 10_000
+# Rank accuracy of the quantile summaries: relative rank error 1/1000.
+QUANTILE_ACCURACY = 1000
+
+
+def approx_distinct_raters_per_item(ratings: DataFrame) -> DataFrame:
+    """Estimated distinct raters of every item from a mergeable HyperLogLog sketch per item."""
+    return ratings.groupBy("item_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_LG_K)).alias("raters")
+    )
+
+
+def approx_distinct_raters_per_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_distinct_raters_per_item(tables.ratings(spark, tables_dir))
+
+
+def approx_rating_quantiles_per_item(ratings: DataFrame) -> DataFrame:
+    """Exact valid-rating count and approximate median and 90th percentile per item."""
+    q = F.percentile_approx(F.col("rating"), [0.5, 0.9], QUANTILE_ACCURACY)
+    agg = ratings.where(valid_rating()).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_valid"), q.alias("q"))
+    return agg.select("item_id", "n_valid", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
+
+
+def approx_rating_quantiles_per_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_rating_quantiles_per_item(tables.ratings(spark, tables_dir))
+
+
+def approx_popular_items(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Most-rated items from a mergeable frequent-items sketch, with estimated counts."""
+    top = ratings.agg(F.expr(f"approx_top_k(item_id, {int(k)}, {TOP_K_ITEMS_TRACKED})").alias("top"))
+    return (
+        top.select(F.explode("top").alias("t"))
+        .select(F.col("t.item").cast("bigint").alias("item_id"), F.col("t.count").cast("bigint").alias("count"))
+        .orderBy(F.desc("count"), F.asc("item_id"))
+    )
+
+
+def approx_popular_items_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return approx_popular_items(tables.ratings(spark, tables_dir), k)
