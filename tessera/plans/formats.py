@@ -118,6 +118,9 @@ def names_space_roundtrip_job(spark: SparkSession, tables_dir: str, output_path:
     return read_space_names(spark, path)
 
 
+NAMES_SQL = "SELECT node_id, name FROM node_names"
+
+
 # ---------------------------------------------------------------- roster with a header
 
 def members_header_csv_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -134,6 +137,9 @@ def members_header_csv_job(spark: SparkSession, tables_dir: str, output_path: st
     )
 
 
+MEMBERS_SQL = "SELECT id, CASE WHEN name = '' THEN NULL ELSE name END AS name, age, friends FROM members"
+
+
 # ---------------------------------------------------------------- readings, positional
 
 READING_COLUMNS = ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"]

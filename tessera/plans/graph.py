@@ -220,6 +220,12 @@ def distance_histogram(parsed: DataFrame, start: int, max_depth: int = DEFAULT_M
     )
 
 
+DISTANCE_HISTOGRAM_SQL = f"""
+WITH d AS ({bfs_distances_sql(DEFAULT_START)})
+SELECT distance, count(*) AS nodes FROM d GROUP BY distance ORDER BY distance
+"""
+
+
 def distance_histogram_job(
     spark: SparkSession, tables_dir: str, start: int = DEFAULT_START, max_depth: int = DEFAULT_MAX_DEPTH
 ) -> DataFrame:

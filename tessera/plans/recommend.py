@@ -21,6 +21,9 @@ from tessera.sources import tables
 from tessera.sources.text import write_table
 
 DEFAULT_BLOCK_ROWS = 4096
+# Default anchors of the one-item and one-user queries when none is given.
+DEFAULT_ITEM = 1
+DEFAULT_USER = 1
 # Anchor sets up to this many items are broadcast to the co-rating join.
 ANCHOR_BROADCAST_ROWS = 1_000_000
 
@@ -143,7 +146,7 @@ ORDER BY n.score DESC, n.num_pairs DESC, n.item_id
 def similar_items_job(
     spark: SparkSession,
     tables_dir: str,
-    item_id: int = 1,
+    item_id: int = DEFAULT_ITEM,
     min_score: float = 0.97,
     min_pairs: int = 50,
     k: int = 10,
@@ -210,6 +213,9 @@ def strong_pairs(ratings: DataFrame, min_score: float = 0.97, min_pairs: int = 5
     ).where((F.col("score") > F.lit(float(min_score))) & (F.col("num_pairs") > F.lit(int(min_pairs))))
 
 
+STRONG_PAIRS_SQL = f"SELECT * FROM ({ITEM_SIMILARITIES_SQL}) WHERE score > 0.97 AND num_pairs > 50"
+
+
 def strong_pairs_job(
     spark: SparkSession, tables_dir: str, min_score: float = 0.97, min_pairs: int = 50
 ) -> DataFrame:
@@ -309,7 +315,7 @@ ORDER BY p.predicted DESC, p.support DESC, p.item_id
 def recommend_for_user_job(
     spark: SparkSession,
     tables_dir: str,
-    user_id: int = 1,
+    user_id: int = DEFAULT_USER,
     min_score: float = 0.5,
     min_pairs: int = 5,
     k: int = 10,

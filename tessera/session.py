@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or write side tables put them under the checkpoint folder that the
 cluster names in ``spark.checkpoint.dir`` (or that the caller set with ``setCheckpointDir``).
-That folder must be visible to every executor, so nothing here falls back to a local temp dir.
+That folder must be visible to every executor; only a local-mode session, which has no other
+executors, gets a fresh local folder when none is configured.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-JVM session has no other executors to share with; a local folder is enough.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"

@@ -291,6 +291,12 @@ def start_item_counts_by_day(spark, source_dir, output, checkpoint, delay_days:
     return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "item_counts_by_day")
 
 
+ITEM_COUNTS_BY_DAY_SQL = """
+SELECT item_id, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS count
+FROM ratings WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 def item_counts_by_day_table(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, output, DAY_COUNT_SCHEMA, ["item_id", "day"])
 
