@@ -19,7 +19,8 @@ WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
 
 def lower_full(col: Column) -> Column:
     """Lower-case by the Unicode default mapping, including the word-final sigma rule."""
-    return F.lower(F.regexp_replace(col, _FINAL_SIGMA, "ς"))
+    # Only lines holding a capital sigma need the context-dependent rule.
+    return F.lower(F.when(col.contains("Σ"), F.regexp_replace(col, _FINAL_SIGMA, "ς")).otherwise(col))
 
 
 def words(col: Column) -> Column:
