@@ -24,10 +24,19 @@ DEFAULT_BLOCK_ROWS = 4096
 # Default anchors of the one-item and one-user queries when none is given.
 DEFAULT_ITEM = 1
 DEFAULT_USER = 1
-# Anchor sets up to this many items are broadcast to the co-rating join.
+# Anchor sets and rater sets up to this many rows are broadcast to the joins that use them.
 ANCHOR_BROADCAST_ROWS = 1_000_000
 
 
+def rows_of_raters(ratings: DataFrame, anchor_rows: DataFrame) -> DataFrame:
+    """The rating rows of every user with a non-null rating in ``anchor_rows`` (the rows of the
+    anchor items): the only rows that can form a co-rating with those items."""
+    raters = anchor_rows.where(F.col("rating").isNotNull()).select("user_id").distinct()
+    if raters.count() <= ANCHOR_BROADCAST_ROWS:
+        raters = F.broadcast(raters)
+    return ratings.join(raters, "user_id", "left_semi")
+
+
 def _score(xy: str, xx: str, yy: str) -> Column:
     return safe_cosine(F.col(xy).cast("double"), F.col(xx).cast("double"), F.col(yy).cast("double"))
 
@@ -118,7 +127,9 @@ def similar_items(
     Only the co-ratings of users who rated ``item_id`` are formed."""
     spark = ratings.sparkSession
     anchor = F.broadcast(spark.createDataFrame([(int(item_id),)], "item bigint"))
-    sums = anchored_corating_sums(rating_cells(ratings), anchor)
+    # The item filter reaches the Parquet scan; only those raters' rows are aggregated.
+    relevant = rows_of_raters(ratings, ratings.where(F.col("item_id") == F.lit(int(item_id))))
+    sums = anchored_corating_sums(rating_cells(relevant), anchor)
     hits = sums.select(
         F.col("other").alias("item_id"),
         _score("sum_xy", "sum_aa", "sum_oo").alias("score"),
@@ -277,7 +288,10 @@ def recommend_for_user(
     if n_seen <= ANCHOR_BROADCAST_ROWS:
         seen = F.broadcast(seen)
     anchors = rated.select(F.col("anchor").alias("item")).distinct()
-    sums = anchored_corating_sums(rating_cells(ratings), anchors, exclude=seen)
+    if anchors.count() <= ANCHOR_BROADCAST_ROWS:
+        anchors = F.broadcast(anchors)
+    anchor_rows = ratings.join(anchors.select(F.col("item").alias("item_id")), "item_id", "left_semi")
+    sums = anchored_corating_sums(rating_cells(rows_of_raters(ratings, anchor_rows)), anchors, exclude=seen)
     sims = sums.select(
         "anchor", "other", _score("sum_xy", "sum_aa", "sum_oo").alias("score"), "num_pairs"
     ).where((F.col("score") > F.lit(float(min_score))) & (F.col("num_pairs") > F.lit(int(min_pairs))))
