@@ -186,7 +186,8 @@ def _mean_of(total: str, count: str):
 def ratings_by_occupation(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     """Raters, rating rows and mean valid rating per normalised (trimmed, lower-case) occupation."""
     per_user = _per_key_totals(ratings, "user_id")
-    occ = raters.select("user_id", F.lower(F.trim(F.col("occupation"))).alias("occupation"))
+    trimmed = F.regexp_replace(F.col("occupation"), r"^\s+|\s+$", "")
+    occ = raters.select("user_id", F.lower(trimmed).alias("occupation"))
     agg = per_user.join(occ, "user_id").groupBy("occupation").agg(
         F.count(F.lit(1)).alias("n_users"),
         F.sum("n_rows").alias("n_ratings"),
@@ -197,7 +198,7 @@ def ratings_by_occupation(ratings: DataFrame, raters: DataFrame) -> DataFrame:
 
 
 RATINGS_BY_OCCUPATION_SQL = """
-SELECT lower(trim(u.occupation)) AS occupation, count(DISTINCT r.user_id) AS n_users,
+SELECT lower(regexp_replace(u.occupation, '^\s+|\s+$', '', 'g')) AS occupation, count(DISTINCT r.user_id) AS n_users,
        count(*) AS n_ratings, avg(r.rating) FILTER (WHERE r.rating BETWEEN 1 AND 5) AS mean_rating
 FROM ratings r JOIN raters u USING (user_id)
 GROUP BY 1

@@ -24,16 +24,11 @@ DEFAULT_BLOCK_ROWS = 4096
 # Default anchors of the one-item and one-user queries when none is given.
 DEFAULT_ITEM = 1
 DEFAULT_USER = 1
-# Anchor sets and rater sets up to this many rows are broadcast to the joins that use them.
-ANCHOR_BROADCAST_ROWS = 1_000_000
-
-
 def rows_of_raters(ratings: DataFrame, anchor_rows: DataFrame) -> DataFrame:
     """The rating rows of every user with a non-null rating in ``anchor_rows`` (the rows of the
     anchor items): the only rows that can form a co-rating with those items."""
     raters = anchor_rows.where(F.col("rating").isNotNull()).select("user_id").distinct()
-    if raters.count() <= ANCHOR_BROADCAST_ROWS:
-        raters = F.broadcast(raters)
+    # Adaptive execution turns this into a broadcast join when the measured rater set is small.
     return ratings.join(raters, "user_id", "left_semi")
 
 
@@ -258,12 +253,21 @@ def export_similarities(
 
 
 def similarity_table_export_job(
-    spark: SparkSession, tables_dir: str, output_path: str | None = None, item_id: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    item_id: int | None = None,
+    report_path: str | None = None,
 ) -> DataFrame:
+    """Saves every scored pair at ``output_path`` and returns the saved table. With ``item_id``, the
+    item's ten best neighbours (default thresholds) are written to ``report_path`` (by default the
+    output location with ``-neighbours`` appended)."""
     output_path = output_path or scratch_path(spark, "item-similarities")
-    saved, _ = export_similarities(
+    saved, report = export_similarities(
         spark, tables.ratings(spark, tables_dir), output_path, item_id, tables.movies(spark, tables_dir)
     )
+    if report is not None:
+        write_table(report, report_path or f"{output_path.rstrip('/')}-neighbours")
     return saved
 
 
@@ -283,13 +287,9 @@ def recommend_for_user(
     rated = mine.where(F.col("rating").isNotNull()).select(
         F.col("item_id").alias("anchor"), F.col("rating").cast("double").alias("r")
     )
+    # One user's items: adaptive execution broadcasts them once their measured size is small.
     seen = mine.select(F.col("item_id").alias("item")).distinct()
-    n_seen = seen.count()
-    if n_seen <= ANCHOR_BROADCAST_ROWS:
-        seen = F.broadcast(seen)
     anchors = rated.select(F.col("anchor").alias("item")).distinct()
-    if anchors.count() <= ANCHOR_BROADCAST_ROWS:
-        anchors = F.broadcast(anchors)
     anchor_rows = ratings.join(anchors.select(F.col("item").alias("item_id")), "item_id", "left_semi")
     sums = anchored_corating_sums(rating_cells(rows_of_raters(ratings, anchor_rows)), anchors, exclude=seen)
     sims = sums.select(

@@ -38,16 +38,20 @@ def test_kfold_matches_sql(spark, folder, scratch_dir):
     out = f"{scratch_dir}/kfold-{folder}"
     actual = spark_rows(P.kfold_split_job(spark, tables_dir, output_path=out))
     assert_same_rows(actual, duck_rows(duck(tables_dir), P.KFOLD_SPLIT_SQL))
-    test1 = spark.read.csv(f"{out}/fold1/test", sep="\t", schema="user_id bigint, item_id bigint, rating int, ts bigint")
-    train1 = spark.read.csv(f"{out}/fold1/train", sep="\t", schema="user_id bigint, item_id bigint, rating int, ts bigint")
-    assert test1.count() + train1.count() == len(actual)
-    # Each written set is sorted by user, then item, across its part files in name order.
-    parts = sorted(f for f in os.listdir(f"{out}/fold1/test") if f.startswith("part-"))
-    keys = []
-    for f in parts:
-        with open(f"{out}/fold1/test/{f}") as fh:
-            keys += [tuple(int(x) for x in line.split("\t")[:2]) for line in fh]
-    assert keys == sorted(keys)
+    schema = "user_id bigint, item_id bigint, rating int, ts bigint"
+    for i in range(1, 6):
+        test_i = spark.read.csv(f"{out}/test/fold={i}", sep="\t", schema=schema)
+        train_i = spark.read.csv(f"{out}/train/fold={i}", sep="\t", schema=schema)
+        assert test_i.count() == sum(1 for r in actual if r[5] == i)
+        assert test_i.count() + train_i.count() == len(actual)
+        # Each written set is sorted by user, then item, across its part files in name order.
+        for kind in ("test", "train"):
+            folder = f"{out}/{kind}/fold={i}"
+            keys = []
+            for f in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+                with open(f"{folder}/{f}") as fh:
+                    keys += [tuple(int(x) for x in line.split("\t")[:2]) for line in fh]
+            assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("folder,start,stop,cap", [("sf0.01", 1, 10, 100000), ("odd", 11, 20, 100000), ("sf0.01", 1, 10, 5000)])
