@@ -51,22 +51,32 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     return bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double"))).drop(tmp)
 
 
+# Upper bound on rows per range bucket when the row count is known, and on the bucket count.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 100_000
+
+
 def ordered_position(
     df: DataFrame,
     order_col: str,
     within: Sequence[str] = (),
     pos_col: str = "pos",
     buckets: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``pos_col``: the 1-based position of each row by ``order_col`` among the rows with
     the same ``within`` key (among all rows when ``within`` is empty).
 
     ``order_col`` must be numeric and unique within a key. ``buckets`` defaults to the number of
-    partitions of ``df``, so a bucket holds about as many rows as one input split.
+    partitions of ``df`` (a bucket then holds about one input split), raised so that no bucket
+    exceeds ``ROWS_PER_BUCKET`` rows when ``n_rows`` is given.
     """
     within = list(within)
     if buckets is None:
         buckets = max(1, df.rdd.getNumPartitions())
+        if n_rows:
+            buckets = max(buckets, -(-int(n_rows) // ROWS_PER_BUCKET))
+    buckets = min(buckets, MAX_BUCKETS)
     bucketed = with_range_bucket(df, order_col, buckets)
     keys = within + [_BUCKET]
     numbered = bucketed.withColumn(

@@ -198,7 +198,7 @@ def ratings_by_occupation(ratings: DataFrame, raters: DataFrame) -> DataFrame:
 
 
 RATINGS_BY_OCCUPATION_SQL = """
-SELECT lower(regexp_replace(u.occupation, '^\s+|\s+$', '', 'g')) AS occupation, count(DISTINCT r.user_id) AS n_users,
+SELECT lower(regexp_replace(u.occupation, '^\\s+|\\s+$', '', 'g')) AS occupation, count(DISTINCT r.user_id) AS n_users,
        count(*) AS n_ratings, avg(r.rating) FILTER (WHERE r.rating BETWEEN 1 AND 5) AS mean_rating
 FROM ratings r JOIN raters u USING (user_id)
 GROUP BY 1
