@@ -48,6 +48,7 @@ JOBS = {
     "literal_degree": graph.literal_degree_job,
     "mean_friends_by_age": roster.mean_friends_by_age_job,
     "members_header_csv": formats.members_header_csv_job,
+    "max_temperature": weather.max_temperature_job,
     "min_temperature": weather.min_temperature_job,
     "most_connected": graph.most_connected_job,
     "names_space_roundtrip": formats.names_space_roundtrip_job,

@@ -39,6 +39,7 @@ def reference_sql() -> dict[str, str]:
         "nodes_without_names": graph.NODES_WITHOUT_NAMES_SQL,
         "bfs_distances": graph.bfs_distances_sql(graph.DEFAULT_START),
         "distance_histogram": graph.DISTANCE_HISTOGRAM_SQL,
+        "max_temperature": weather.MAX_TEMPERATURE_SQL,
         "min_temperature": weather.MIN_TEMPERATURE_SQL,
         "station_temperature_range": weather.STATION_TEMPERATURE_RANGE_SQL,
         "readings_quarantine": weather.READINGS_QUARANTINE_SQL,

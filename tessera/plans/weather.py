@@ -47,6 +47,27 @@ def min_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return min_temperature(tables.station_readings(spark, tables_dir))
 
 
+def max_temperature(readings: DataFrame, entry_type: str = "TMAX") -> DataFrame:
+    """Highest reading of ``entry_type`` per station in Fahrenheit, with a two-decimal label."""
+    agg = (
+        readings.where(_element(entry_type))
+        .groupBy("station_id")
+        .agg(F.max(tenths_c_to_f(F.col("value"))).alias("max_f"))
+    )
+    return agg.select("station_id", "max_f", fixed_label(F.col("max_f")).alias("label"))
+
+
+MAX_TEMPERATURE_SQL = """
+SELECT station_id, max(CAST(value AS DOUBLE) * 0.1 * 1.8 + 32.0) AS max_f,
+       printf('%.2fF', max(CAST(value AS DOUBLE) * 0.1 * 1.8 + 32.0)) AS label
+FROM station_readings WHERE contains(element, 'TMAX') AND value IS NOT NULL GROUP BY station_id
+"""
+
+
+def max_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return max_temperature(tables.station_readings(spark, tables_dir))
+
+
 def station_temperature_range(readings: DataFrame) -> DataFrame:
     """Lowest TMIN and highest TMAX (Fahrenheit) per station and the days those rows cover."""
     is_min, is_max = _element("TMIN"), _element("TMAX")

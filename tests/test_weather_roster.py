@@ -6,6 +6,7 @@ from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_ro
 
 CASES = [
     ("min_temperature", W.min_temperature_job, W.MIN_TEMPERATURE_SQL, False),
+    ("max_temperature", W.max_temperature_job, W.MAX_TEMPERATURE_SQL, False),
     ("station_temperature_range", W.station_temperature_range_job, W.STATION_TEMPERATURE_RANGE_SQL, False),
     ("readings_quarantine", W.readings_quarantine_job, W.READINGS_QUARANTINE_SQL, False),
     ("friends_by_age_truncated", M.friends_by_age_truncated_job, M.FRIENDS_BY_AGE_TRUNCATED_SQL, False),
