@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.splits import holdout_per_user, kfold_split
+from tessera.session import checkpoint_root
 from tessera.sources import tables
 
 INT_MAX = 2**31 - 1
@@ -49,6 +50,7 @@ def valid_rows(ratings: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
     """Fits biases and ALS factors to ``train`` rows (user_id, item_id, rating in 1..5)."""
+    checkpoint_root(train.sparkSession)  # ALS checkpoints its factor lineage every few iterations
     rows = train.select("user_id", "item_id", F.col("rating").cast("double").alias("r"))
     stats = rows.agg(F.avg("r").alias("mu"), F.max("user_id").alias("mu_u"), F.max("item_id").alias("mu_i")).first()
     if stats["mu"] is None:
