@@ -1,4 +1,13 @@
-"""Per-epoch changelog tables written by ``foreachBatch`` and read back as current rows."""
+"""Per-epoch changelog tables written by ``foreachBatch`` and read back as current rows.
+
+Layout under a table path::
+
+    log/epoch=<id>/        rows a micro-batch changed (rewritten whole if the batch is replayed)
+    snapshot/upto=<id>/    current rows as of epoch <id>, written by ``compact``
+
+Readers take the newest snapshot and only the log epochs after it (partition pruning), so the
+cost of reading stays bounded as batches accumulate. Nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +22,19 @@ from tessera.session import path_exists
 EPOCH = "epoch"
 
 
+def log_path(path: str) -> str:
+    return f"{path.rstrip('/')}/log"
+
+
+def snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshot"
+
+
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that (re)writes each micro-batch to ``path/epoch=<id>``."""
+    """A ``foreachBatch`` function that (re)writes each micro-batch to ``log/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{log_path(path)}/{EPOCH}={epoch_id}")
 
     return write
 
@@ -33,24 +50,71 @@ def split_epoch_writer(
         try:
             for value, (path, cols) in routes.items():
                 rows = batch.where(F.col(column) == value).select(*cols)
-                rows.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+                rows.write.mode("overwrite").parquet(f"{log_path(path)}/{EPOCH}={epoch_id}")
         finally:
             batch.unpersist()
 
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row written so far, with its ``epoch``; empty when nothing was written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
-    if not path_exists(spark, path):
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    root = snapshot_root(path)
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def read_changelog(spark: SparkSession, path: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """Every logged row (with its ``epoch``), optionally only epochs after ``after``."""
+    full = _with_epoch(schema)
+    if not path_exists(spark, log_path(path)):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    log = spark.read.schema(full).parquet(log_path(path))
+    return log if after is None else log.where(F.col(EPOCH) > F.lit(after))
 
 
 def current_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest written row of every key (an aggregate, so no key's history meets in one task)."""
-    log = read_changelog(spark, path, schema)
+    """The latest row of every key (an aggregate, so no key's history meets in one task)."""
+    upto = _latest_snapshot(spark, path)
+    rows = read_changelog(spark, path, schema, after=upto)
+    if upto is not None:
+        snap = spark.read.schema(schema).parquet(f"{snapshot_root(path)}/upto={upto}")
+        rows = snap.withColumn(EPOCH, F.lit(upto).cast("bigint")).unionByName(rows)
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
+    """Writes the current rows as ``snapshot/upto=<last epoch>``; returns that epoch (None when
+    nothing was logged). Safe to run while the query keeps appending later epochs."""
+    log = read_changelog(spark, path, schema)
+    last = log.agg(F.max(EPOCH)).first()[0]
+    if last is None or _latest_snapshot(spark, path) == last:
+        return last
+    # Only epochs up to ``last`` belong in this snapshot.
+    upto = _latest_snapshot(spark, path)
+    rows = read_changelog(spark, path, schema, after=upto).where(F.col(EPOCH) <= F.lit(last))
+    if upto is not None:
+        snap = spark.read.schema(schema).parquet(f"{snapshot_root(path)}/upto={upto}")
+        rows = snap.withColumn(EPOCH, F.lit(upto).cast("bigint")).unionByName(rows)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    bounded = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v")).select(
+        *keys, *[F.col(f"v.{c}").alias(c) for c in values]
+    )
+    bounded.write.mode("errorifexists").parquet(f"{snapshot_root(path)}/upto={last}")
+    return last

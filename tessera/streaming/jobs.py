@@ -20,7 +20,7 @@ from tessera.plans.ratings import classify_ratings
 from tessera.session import scratch_path
 from tessera.sources import tables
 from tessera.sources.tables import RATINGS_SCHEMA
-from tessera.streaming.changelog import current_rows, epoch_writer, read_changelog, split_epoch_writer
+from tessera.streaming.changelog import compact, current_rows, epoch_writer, read_changelog, split_epoch_writer
 
 READINGS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("station_id", "obs_date", "element")]
@@ -73,6 +73,11 @@ def start_rating_histogram(spark, source_dir, output, checkpoint, pattern="*.par
     return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "rating_histogram")
 
 
+def compact_rating_histogram(spark: SparkSession, output: str) -> int | None:
+    """Snapshots the histogram's current rows so later reads skip the older batches."""
+    return compact(spark, output, HISTOGRAM_SCHEMA, ["rating"])
+
+
 def rating_histogram_table(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, output, HISTOGRAM_SCHEMA, ["rating"]).orderBy(F.col("rating").asc_nulls_last())
 

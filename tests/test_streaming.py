@@ -81,6 +81,8 @@ def test_restart_does_not_lose_or_repeat(spark, tables_dir, scratch_dir):
                 os.link(f"{src}/batch{i}/{f}", f"{src}/b{i}-{f}")
     S.start_rating_histogram(spark, src, out, ck, pattern="b*.parquet", max_files_per_trigger=1).awaitTermination()
     S.start_ratings_ingest(spark, src, movies, clean, rej, ck + "-i", pattern="b*.parquet").awaitTermination()
+    # A snapshot of the rows so far; later reads combine it with the batches after it.
+    assert S.compact_rating_histogram(spark, out) is not None
     # A restart with nothing new must not count anything twice.
     S.start_rating_histogram(spark, src, out, ck, pattern="b*.parquet").awaitTermination()
     for i in (2, 3):
