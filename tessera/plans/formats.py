@@ -15,6 +15,7 @@ from tessera.session import scratch_path
 from tessera.sources import tables
 from tessera.sources.text import (
     join_fields,
+    parse_positional,
     read_delimited,
     read_header_csv,
     read_lines,
@@ -150,18 +151,8 @@ def reading_lines(readings: DataFrame) -> DataFrame:
     return readings.select(join_fields([F.col(c) for c in READING_COLUMNS], ",").alias("value"))
 
 
-def parse_positional(lines: DataFrame) -> DataFrame:
-    """Splits every line at each comma; field 0 is the station, 2 the entry type and 3 the value in
-    tenths (double). Adds ``ok``: whether field 3 parsed."""
-    fields = F.split(F.col("value"), ",", -1)
-    tenths = F.get(fields, 3).try_cast("double")
-    return lines.select(
-        "value",
-        F.get(fields, 0).alias("station_id"),
-        F.get(fields, 2).alias("entry_type"),
-        tenths.alias("tenths_c"),
-        tenths.isNotNull().alias("ok"),
-    )
+# Positions of the fields the reading parsers take: station, entry type and value in tenths.
+READING_FIELDS = {0: ("station_id", "string"), 2: ("entry_type", "string"), 3: ("tenths_c", "double")}
 
 
 def readings_positional_parse_job(
@@ -171,7 +162,7 @@ def readings_positional_parse_job(
     value field does not parse to ``reject_path``."""
     path = _base(spark, output_path, "reading-lines")
     write_lines(reading_lines(tables.station_readings(spark, tables_dir)), path)
-    parsed = parse_positional(read_lines(spark, path))
+    parsed = parse_positional(read_lines(spark, path), READING_FIELDS)
     write_table(parsed.where(~F.col("ok")).select(F.col("value").alias("line")), _base(spark, reject_path, "reading-rejects"))
     return parsed.where(F.col("ok")).select("station_id", "entry_type", "tenths_c")
 

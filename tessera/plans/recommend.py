@@ -18,7 +18,19 @@ from tessera.operators.pairs import anchored_corating_sums, corating_sums, ratin
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.session import path_exists, scratch_path
 from tessera.sources import tables
-from tessera.sources.text import write_table
+from tessera.sources.text import write_pair_text, write_table
+
+
+def read_pair_text(spark: SparkSession, path: str) -> DataFrame:
+    """Reads ``((item1, item2), (score, num_pairs))`` lines back into typed columns."""
+    pattern = r"^\(\((-?\d+), (-?\d+)\), \(([^,]+), (\d+)\)\)$"
+    lines = spark.read.text(path)
+    return lines.select(
+        F.regexp_extract("value", pattern, 1).cast("bigint").alias("item1"),
+        F.regexp_extract("value", pattern, 2).cast("bigint").alias("item2"),
+        F.regexp_extract("value", pattern, 3).cast("double").alias("score"),
+        F.regexp_extract("value", pattern, 4).cast("bigint").alias("num_pairs"),
+    )
 
 DEFAULT_BLOCK_ROWS = 4096
 # Default anchors of the one-item and one-user queries when none is given.
@@ -236,14 +248,20 @@ def export_similarities(
     output_path: str,
     item_id: int | None = None,
     movies: DataFrame | None = None,
+    text: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Scores every co-rated pair and saves them as Parquet at ``output_path``; fails before any
+    """Scores every co-rated pair and saves them at ``output_path`` as Parquet (or, with ``text``,
+    as ``((item1, item2), (score, num_pairs))`` lines); fails before any
     work when the location exists. Returns the saved table read back and, when ``item_id`` is
     given, that item's best neighbours looked up in the saved table with the default thresholds."""
     if path_exists(spark, output_path):
         raise FileExistsError(f"output location already exists: {output_path}")
-    write_table(item_similarities(ratings), output_path)
-    saved = spark.read.parquet(output_path)
+    if text:
+        write_pair_text(item_similarities(ratings), output_path)
+        saved = read_pair_text(spark, output_path)
+    else:
+        write_table(item_similarities(ratings), output_path)
+        saved = spark.read.parquet(output_path)
     report = None
     if item_id is not None:
         if movies is None:
