@@ -8,7 +8,7 @@ under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k
@@ -17,7 +17,7 @@ from tessera.sources.text import write_table
 
 
 
-def valid_rating() -> "F.Column":
+def valid_rating() -> Column:
     """A rating in 1..5 (null ratings are not valid)."""
     return F.col("rating").between(1, 5)
 
@@ -271,7 +271,7 @@ def latest_rating_per_pair_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- validation
 
-def rating_reason(known_item) -> "F.Column":
+def rating_reason(known_item: Column) -> Column:
     """First failing check of a rating row, or null when the row is valid."""
     return (
         F.when(F.col("rating").isNull(), "rating_missing")
