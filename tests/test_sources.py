@@ -33,3 +33,27 @@ def test_pair_text_round_trip(spark, scratch_dir):
     ratings = spark.read.parquet(f"{tables_dir}/ratings.parquet")
     saved, _ = S.export_similarities(spark, ratings, f"{scratch_dir}/pairs-text", text=True)
     assert_same_rows(spark_rows(saved), spark_rows(S.item_similarities(ratings)))
+
+
+def test_space_names_keep_quoted_names_whole(spark, scratch_dir):
+    from tessera.plans.formats import read_space_names
+    path = f"{scratch_dir}/names-unquoted"
+    T.write_lines(lines(spark, ['1 "RED FOX"', "2 BLUE JAY"]), path)
+    assert sorted(tuple(r) for r in read_space_names(spark, path).collect()) == [(1, "RED FOX"), (2, "BLUE")]
+
+
+def test_line_positions_survive_split_files(spark, scratch_dir):
+    ratings = spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet").orderBy("seq")
+    path = f"{scratch_dir}/one-file-lines"
+    T.write_lines(ratings.coalesce(1).select(ratings.seq.cast("string").alias("value")), path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        raw = spark.read.text(path)
+        assert raw.rdd.getNumPartitions() > 4
+        back = T.with_line_position(raw)
+        got = [(int(r.value), r.pos) for r in back.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = [(r.seq, i + 1) for i, r in enumerate(ratings.select("seq").collect())]
+    assert sorted(got) == expected
