@@ -168,7 +168,12 @@ def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10) -> D
                     cols = [index[int(i)] for i in seen if int(i) in index]
                     scores[row, cols] = -np.inf
             kk = min(k, scores.shape[1])
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
+            if kk == 0:
+                continue
+            # Linear-time selection of each row's k best, then a sort of those k only.
+            cand = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+            order = np.argsort(-np.take_along_axis(scores, cand, axis=1), axis=1, kind="stable")
+            top = np.take_along_axis(cand, order, axis=1)
             out_user, out_rank, out_item, out_pred = [], [], [], []
             for row in range(len(pdf)):
                 for rnk, col in enumerate(top[row]):
