@@ -44,3 +44,10 @@ def test_recommendations_skip_rated_items(spark):
     assert recs.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r")).collect()
     assert per_user and all(r.n <= 10 and r.n == r.r for r in per_user)
+    # Ranks follow the predicted score.
+    by_user = {}
+    for r in recs.collect():
+        by_user.setdefault(r.user_id, []).append((r["rank"], r.predicted))
+    for rows in by_user.values():
+        preds = [p for _, p in sorted(rows)]
+        assert preds == sorted(preds, reverse=True)
