@@ -96,3 +96,29 @@ def test_restart_does_not_lose_or_repeat(spark, tables_dir, scratch_dir):
     status = S.ingest_status_table(spark, clean, rej)
     assert status.count() == ratings.count()
     assert_same_rows(spark_rows(status), spark_rows(R.ratings_quarantine(ratings, movies)))
+
+
+def test_item_counts_by_day_with_late_files(spark, tables_dir, scratch_dir):
+    """Files arrive one per batch; the oldest third arrives last, behind the watermark."""
+    root = f"{scratch_dir}/landing-late"
+    src, out, ck = f"{root}/in", f"{root}/out", f"{root}/ck"
+    ratings = spark.read.parquet(f"{tables_dir}/ratings.parquet").where("ts IS NOT NULL")
+    lo, hi = ratings.agg(F.min("ts"), F.max("ts")).first()
+    cut1, cut2 = lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3
+    parts = [ratings.where(f"ts > {cut1} AND ts <= {cut2}"), ratings.where(f"ts > {cut2}"), ratings.where(f"ts <= {cut1}")]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{src}/d{i}")
+        for f in os.listdir(f"{src}/d{i}"):
+            if f.endswith(".parquet"):
+                os.link(f"{src}/d{i}/{f}", f"{src}/f{i}-{f}")
+        S.start_item_counts_by_day(spark, src, out, ck, pattern="f*.parquet").awaitTermination()
+    got = {(r.item_id, r.day): r["count"] for r in S.item_counts_by_day_table(spark, out).collect()}
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")).alias("day")
+    exact = {(r.item_id, r.day): r["count"] for r in ratings.groupBy("item_id", day).count().collect()}
+    on_time = {(r.item_id, r.day): r["count"] for r in parts[0].unionByName(parts[1]).groupBy("item_id", day).count().collect()}
+    for key, n in on_time.items():
+        assert on_time[key] <= got.get(key, 0) <= exact[key]
+    for key, n in got.items():
+        assert n <= exact[key]
+    # The late third is far behind the watermark: its days are not counted.
+    assert sum(got.values()) < sum(exact.values())
