@@ -51,11 +51,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .distinct()
         .checkpoint(eager=True)
     )
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() > 0
-        changed = changed or current.join(nxt, ["src", "dst"], "left_anti").limit(1).count() > 0
-        current = nxt
+        # Two distinct edge sets of equal size are equal when one holds nothing the other lacks.
+        nxt_size = nxt.count()
+        changed = nxt_size != size or nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() > 0
+        current, size = nxt, nxt_size
         if not changed:
             break
     else:
