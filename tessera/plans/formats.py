@@ -141,6 +141,18 @@ def members_header_csv_job(spark: SparkSession, tables_dir: str, output_path: st
 MEMBERS_SQL = "SELECT id, CASE WHEN name = '' THEN NULL ELSE name END AS name, age, friends FROM members"
 
 
+# ---------------------------------------------------------------- roster without a header
+
+# Field positions of a header-less roster line: id, name, age, friends.
+ROSTER_FIELDS = {0: ("id", "bigint"), 1: ("name", "string"), 2: ("age", "int"), 3: ("friends", "int")}
+
+
+def read_roster_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Header-less ``id,name,age,friends`` lines parsed by position (names must hold no comma);
+    a field that does not parse becomes null."""
+    return parse_positional(read_lines(spark, path), ROSTER_FIELDS).select("id", "name", "age", "friends")
+
+
 # ---------------------------------------------------------------- readings, positional
 
 READING_COLUMNS = ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"]

@@ -64,3 +64,16 @@ def test_positional_parse(spark, folder, scratch_dir):
     assert_same_rows(spark_rows(back), duck_rows(duck(tables_dir), T.READINGS_POSITIONAL_PARSE_SQL))
     rejects = spark.read.parquet(f"{scratch_dir}/rej-{folder}").count()
     assert rejects == duck(tables_dir).execute("SELECT count(*) FROM station_readings WHERE value IS NULL").fetchone()[0]
+
+
+def test_roster_lines_by_position(spark, scratch_dir):
+    from tessera.sources.text import join_fields
+    from pyspark.sql import functions as F
+    members = spark.read.parquet(f"{data_dir('odd')}/members.parquet").where(~F.col("name").contains(","))
+    path = f"{scratch_dir}/roster-lines"
+    T.write_lines(members.select(join_fields([F.col(c) for c in ("id", "name", "age", "friends")], ",").alias("value")), path)
+    back = T.read_roster_lines(spark, path)
+    expected = members.select("id", F.when(F.col("name") == "", None).otherwise(F.col("name")).alias("name"), "age", "friends")
+    # Empty names read back as empty strings from plain lines; nulls were written as empty fields.
+    got = back.select("id", F.when(F.col("name") == "", None).otherwise(F.col("name")).alias("name"), "age", "friends")
+    assert_same_rows(spark_rows(got), spark_rows(expected))
