@@ -7,6 +7,8 @@ Restarting a query with the same checkpoint folder resumes after the last commit
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,8 @@ def read_stream(
     return reader.parquet(source_dir)
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
+           available_now: bool, name: str) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.queryName(name)
     if available_now:
@@ -65,8 +68,9 @@ class _Paths:
 HISTOGRAM_SCHEMA = T.StructType([T.StructField("rating", T.IntegerType()), T.StructField("count", T.LongType())])
 
 
-def start_rating_histogram(spark, source_dir, output, checkpoint, pattern="*.parquet", available_now=True,
-                           max_files_per_trigger=None) -> StreamingQuery:
+def start_rating_histogram(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                           pattern: str = "*.parquet", available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of rating lines per rating value."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
     agg = s.groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
@@ -94,8 +98,9 @@ def streaming_rating_histogram_job(spark: SparkSession, tables_dir: str, output:
 ITEM_COUNT_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("count", T.LongType())])
 
 
-def start_item_counts(spark, source_dir, output, checkpoint, pattern="*.parquet", available_now=True,
-                      max_files_per_trigger=None) -> StreamingQuery:
+def start_item_counts(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+        pattern: str = "*.parquet", available_now: bool = True,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of rating lines for every item (all items, not only the leaders)."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
     agg = s.groupBy("item_id").agg(F.count(F.lit(1)).alias("count"))
@@ -119,8 +124,9 @@ def streaming_popular_items_job(spark: SparkSession, tables_dir: str, output: st
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def start_word_counts(spark, source_dir, output, checkpoint, pattern="*.parquet", available_now=True,
-                      max_files_per_trigger=None) -> StreamingQuery:
+def start_word_counts(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+        pattern: str = "*.parquet", available_now: bool = True,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running word frequencies of arriving book lines."""
     s = read_stream(spark, source_dir, BOOK_SCHEMA, pattern, max_files_per_trigger)
     agg = s.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -149,8 +155,9 @@ def streaming_word_counts_job(spark: SparkSession, tables_dir: str, output: str
 MIN_F_SCHEMA = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("min_f", T.DoubleType())])
 
 
-def start_min_temperature(spark, source_dir, output, checkpoint, pattern="*.parquet", available_now=True,
-                          max_files_per_trigger=None) -> StreamingQuery:
+def start_min_temperature(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+        pattern: str = "*.parquet", available_now: bool = True,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running lowest TMIN reading (Fahrenheit) per station."""
     s = read_stream(spark, source_dir, READINGS_SCHEMA, pattern, max_files_per_trigger)
     agg = (
@@ -178,8 +185,9 @@ def streaming_min_temperature_job(spark: SparkSession, tables_dir: str, output:
 DEGREE_SCHEMA = T.StructType([T.StructField("node_id", T.LongType()), T.StructField("connections", T.LongType())])
 
 
-def start_node_degree(spark, source_dir, output, checkpoint, pattern="*.parquet", available_now=True,
-                      max_files_per_trigger=None) -> StreamingQuery:
+def start_node_degree(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+        pattern: str = "*.parquet", available_now: bool = True,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running neighbour count of every head of a valid adjacency line; invalid lines are skipped."""
     s = read_stream(spark, source_dir, LINES_SCHEMA, pattern, max_files_per_trigger)
     agg = parse_adjacency(s).groupBy("node_id").agg(F.sum(F.size("neighbors").cast("bigint")).alias("connections"))
@@ -203,8 +211,9 @@ CLEAN_SCHEMA = T.StructType(list(RATINGS_SCHEMA.fields))
 REJECT_SCHEMA = T.StructType(list(RATINGS_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
 
 
-def start_ratings_ingest(spark, source_dir, movies: DataFrame, clean_path, quarantine_path, checkpoint,
-                         pattern="*.parquet", available_now=True, max_files_per_trigger=None) -> StreamingQuery:
+def start_ratings_ingest(spark: SparkSession, source_dir: str, movies: DataFrame, clean_path: str,
+                         quarantine_path: str, checkpoint: str, pattern: str = "*.parquet",
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Validates arriving rating lines against a fixed catalogue; valid rows go to ``clean_path``,
     rejected rows with their reason to ``quarantine_path``, each batch exactly once."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
@@ -243,8 +252,9 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
-def start_latest_rating(spark, source_dir, output, checkpoint, pattern="*.parquet", available_now=True,
-                        max_files_per_trigger=None) -> StreamingQuery:
+def start_latest_rating(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+        pattern: str = "*.parquet", available_now: bool = True,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keeps, per (user, item), the winning row (largest ts, null lowest, then larger seq) and the
     number of rows seen, whatever order rows arrive in; changed keys are upserted every batch."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
@@ -277,8 +287,9 @@ DAY_COUNT_SCHEMA = T.StructType(
 )
 
 
-def start_item_counts_by_day(spark, source_dir, output, checkpoint, delay_days: int = 2, pattern="*.parquet",
-                             available_now=True, max_files_per_trigger=None) -> StreamingQuery:
+def start_item_counts_by_day(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                             delay_days: int = 2, pattern: str = "*.parquet", available_now: bool = True,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rating lines per item per UTC day of ``ts``; lines later than ``delay_days`` behind the
     newest event time seen may be dropped, and a day's state is released once the delay passes it."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
