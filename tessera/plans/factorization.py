@@ -24,6 +24,8 @@ from tessera.sources import tables
 INT_MAX = 2**31 - 1
 # Item factors are shipped to every task for scoring only up to this many items.
 MAX_BROADCAST_ITEMS = 1_000_000
+# Scores held at once by one scoring task (users in a chunk times items): about 160 MB of doubles.
+SCORE_CELLS = 20_000_000
 
 
 @dataclass
@@ -141,7 +143,7 @@ def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10) -> D
     n_items = items.count()
     if n_items > MAX_BROADCAST_ITEMS:
         raise ValueError(f"{n_items} items exceed the scoring broadcast limit of {MAX_BROADCAST_ITEMS}")
-    local = items.toPandas()
+    local = items.toPandas().sort_values("item_id", kind="stable")
     item_ids = local["item_id"].to_numpy(dtype=np.int64)
     factors = np.stack(local["features"].to_numpy()).astype(np.float64) if n_items else np.zeros((0, 1))
     bias = local["b_item"].to_numpy(dtype=np.float64)
@@ -156,34 +158,39 @@ def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10) -> D
     batch_in = users.join(rated, "user_id", "left")
 
     def score(batches):
-        ids, vecs, b_item, mu = shared.value
-        index = {int(i): n for n, i in enumerate(ids)}
+        ids, vecs, b_item, mu = shared.value  # ids are sorted, so rated items are found by bisection
+        kk = min(k, len(ids))
+        # Users per scoring chunk, so that one score matrix stays near SCORE_CELLS numbers.
+        chunk = max(1, SCORE_CELLS // max(1, len(ids)))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            u = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            scores = u @ vecs.T + b_item[None, :]
-            for row, seen in enumerate(pdf["rated"]):
-                if seen is not None:
-                    cols = [index[int(i)] for i in seen if int(i) in index]
-                    scores[row, cols] = -np.inf
-            kk = min(k, scores.shape[1])
-            if kk == 0:
-                continue
-            # Linear-time selection of each row's k best, then a sort of those k only.
-            cand = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-            order = np.argsort(-np.take_along_axis(scores, cand, axis=1), axis=1, kind="stable")
-            top = np.take_along_axis(cand, order, axis=1)
-            out_user, out_rank, out_item, out_pred = [], [], [], []
-            for row in range(len(pdf)):
-                for rnk, col in enumerate(top[row]):
-                    if np.isfinite(scores[row, col]):
-                        out_user.append(int(pdf["user_id"].iat[row]))
-                        out_rank.append(rnk + 1)
-                        out_item.append(int(ids[col]))
-                        raw = mu + float(pdf["b_user"].iat[row]) + scores[row, col]
-                        out_pred.append(min(5.0, max(1.0, raw)))
-            yield pd.DataFrame({"user_id": out_user, "rank": out_rank, "item_id": out_item, "predicted": out_pred})
+            for lo in range(0, len(pdf), chunk):
+                part = pdf.iloc[lo : lo + chunk]
+                if part.empty or kk == 0:
+                    continue
+                u = np.stack(part["features"].to_numpy()).astype(np.float64)
+                scores = u @ vecs.T + b_item[None, :]
+                for row, seen in enumerate(part["rated"]):
+                    if seen is not None and len(seen):
+                        wanted = np.asarray(seen, dtype=np.int64)
+                        cols = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+                        scores[row, cols[ids[cols] == wanted]] = -np.inf
+                # Linear-time selection of each row's k best, then a sort of those k only.
+                cand = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+                order = np.argsort(-np.take_along_axis(scores, cand, axis=1), axis=1, kind="stable")
+                top = np.take_along_axis(cand, order, axis=1)
+                best = np.take_along_axis(scores, top, axis=1)
+                keep = np.isfinite(best)
+                users = np.repeat(part["user_id"].to_numpy(dtype=np.int64), kk).reshape(-1, kk)
+                ranks = np.tile(np.arange(1, kk + 1, dtype=np.int32), (len(part), 1))
+                raw = mu + part["b_user"].to_numpy(dtype=np.float64)[:, None] + best
+                yield pd.DataFrame(
+                    {
+                        "user_id": users[keep],
+                        "rank": ranks[keep],
+                        "item_id": ids[top][keep],
+                        "predicted": np.clip(raw, 1.0, 5.0)[keep],
+                    }
+                )
 
     return batch_in.mapInPandas(score, "user_id bigint, rank int, item_id bigint, predicted double")
 
