@@ -131,7 +131,7 @@ def holdout_rating_predictions_job(spark: SparkSession, tables_dir: str) -> Data
     return holdout_rating_predictions(tables.ratings(spark, tables_dir))
 
 
-def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10, score_cells: int = SCORE_CELLS) -> DataFrame:
     """The ``k`` best-scored items each user has no rating row for, ranked 1..k.
 
     Users are scored in Arrow batches against the item factors, which are broadcast once their
@@ -161,7 +161,7 @@ def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10) -> D
         ids, vecs, b_item, mu = shared.value  # ids are sorted, so rated items are found by bisection
         kk = min(k, len(ids))
         # Users per scoring chunk, so that one score matrix stays near SCORE_CELLS numbers.
-        chunk = max(1, SCORE_CELLS // max(1, len(ids)))
+        chunk = max(1, score_cells // max(1, len(ids)))
         for pdf in batches:
             for lo in range(0, len(pdf), chunk):
                 part = pdf.iloc[lo : lo + chunk]

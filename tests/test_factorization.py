@@ -51,3 +51,13 @@ def test_recommendations_skip_rated_items(spark):
     for rows in by_user.values():
         preds = [p for _, p in sorted(rows)]
         assert preds == sorted(preds, reverse=True)
+
+
+def test_chunked_scoring_matches_whole_batches(spark):
+    tables_dir = data_dir("sf0.001")
+    ratings = spark.read.parquet(f"{tables_dir}/ratings.parquet")
+    model = FZ.fit(FZ.valid_rows(ratings))
+    whole = sorted(tuple(r) for r in FZ.top_items_per_user(model, ratings).collect())
+    # Three users' scores at a time, so every Arrow batch is cut into many chunks.
+    chunked = sorted(tuple(r) for r in FZ.top_items_per_user(model, ratings, score_cells=3 * 40).collect())
+    assert whole == chunked and len(whole) > 0
