@@ -18,24 +18,15 @@ from tessera.operators.pairs import anchored_corating_sums, corating_sums, ratin
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.session import path_exists, scratch_path
 from tessera.sources import tables
-from tessera.sources.text import write_pair_text, write_table
-
-
-def read_pair_text(spark: SparkSession, path: str) -> DataFrame:
-    """Reads ``((item1, item2), (score, num_pairs))`` lines back into typed columns."""
-    pattern = r"^\(\((-?\d+), (-?\d+)\), \(([^,]+), (\d+)\)\)$"
-    lines = spark.read.text(path)
-    return lines.select(
-        F.regexp_extract("value", pattern, 1).cast("bigint").alias("item1"),
-        F.regexp_extract("value", pattern, 2).cast("bigint").alias("item2"),
-        F.regexp_extract("value", pattern, 3).cast("double").alias("score"),
-        F.regexp_extract("value", pattern, 4).cast("bigint").alias("num_pairs"),
-    )
+from tessera.sources.text import read_pair_text, write_pair_text, write_table
+
 
 DEFAULT_BLOCK_ROWS = 4096
 # Default anchors of the one-item and one-user queries when none is given.
 DEFAULT_ITEM = 1
 DEFAULT_USER = 1
+
+
 def rows_of_raters(ratings: DataFrame, anchor_rows: DataFrame) -> DataFrame:
     """The rating rows of every user with a non-null rating in ``anchor_rows`` (the rows of the
     anchor items): the only rows that can form a co-rating with those items."""
