@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of Parquet tables.
 
-    python -m tessera.cli <job> --tables DIR [--<argument> VALUE ...] [--show N | --write PATH]
+    python -m tessera <job> --tables DIR [--<argument> VALUE ...] [--show N | --write PATH | --explain]
 
 Every optional argument of the job's ``*_job`` function is a flag (``item_id`` is ``--item-id``).
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings apply.
@@ -104,6 +104,7 @@ def build_parser(name: str) -> argparse.ArgumentParser:
     parser.add_argument("--tables", required=True, help="folder with <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--write", default=None, help="write the result as Parquet here instead of printing")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     params = list(inspect.signature(JOBS[name]).parameters.values())[2:]
     for p in params:
         parser.add_argument(
@@ -121,12 +122,14 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     name = argv.pop(0)
     args = vars(build_parser(name).parse_args(argv))
-    tables_dir, show, write = args.pop("tables"), args.pop("show"), args.pop("write")
+    tables_dir, show, write, explain = args.pop("tables"), args.pop("show"), args.pop("write"), args.pop("explain")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tessera-{name}").getOrCreate()
     result = JOBS[name](spark, tables_dir, **args)
-    if write:
+    if explain:
+        result.explain("formatted")
+    elif write:
         result.write.mode("errorifexists").parquet(write)
     else:
         result.show(show, truncate=False)

@@ -18,3 +18,10 @@ def test_cli_runs_a_job(spark, capsys):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert cli.main(["degrees_of_separation", "--tables", tables, "--start", "1", "--target", "14"]) == 0
     assert "degrees" in capsys.readouterr().out
+
+
+def test_cli_explains_a_plan(spark, capsys):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert cli.main(["popular_items", "--tables", tables, "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
