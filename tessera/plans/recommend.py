@@ -18,7 +18,7 @@ from tessera.operators.pairs import anchored_corating_sums, corating_sums, ratin
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.session import path_exists, scratch_path
 from tessera.sources import tables
-from tessera.sources.text import read_pair_text, write_pair_text, write_table
+from tessera.sources.text import read_ascii_titles, read_delimited, read_pair_text, write_pair_text, write_table
 
 
 DEFAULT_BLOCK_ROWS = 4096
@@ -346,3 +346,39 @@ def recommend_for_user_job(
     return recommend_for_user(
         tables.ratings(spark, tables_dir), tables.movies(spark, tables_dir), user_id, min_score, min_pairs, k
     )
+
+
+# ---------------------------------------------------------------- text inputs
+
+# Columns of a '::'-separated ratings file: user, item, rating (fractional allowed), then ignored fields.
+COLON_RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double"
+
+
+def similar_items_from_text(
+    spark: SparkSession,
+    ratings_path: str,
+    titles_path: str,
+    item_id: int,
+    output_path: str | None = None,
+    min_score: float = 0.97,
+    min_pairs: int = 50,
+    k: int = 10,
+) -> DataFrame:
+    """The whole-cluster workflow over ``::``-separated text: reads ratings with a declared schema
+    (ratings may be fractional; they are used as given), scores every co-rated pair, saves them to
+    ``output_path`` when one is given, and returns the best neighbours of ``item_id`` with titles
+    whose non-ASCII characters are deleted."""
+    ratings = read_delimited(spark, ratings_path, COLON_RATINGS_SCHEMA, "::")
+    titles = read_ascii_titles(spark, titles_path)
+    rows = ratings.select("user_id", "item_id", F.col("rating").alias("x"))
+    cells = rows.where(F.col("x").isNotNull()).groupBy(
+        F.col("user_id").alias("user"), F.col("item_id").alias("item")
+    ).agg(F.count(F.lit(1)).alias("c"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("q"))
+    sums = corating_sums(cells)
+    sims = sums.select("item1", "item2", _score("sum_xy", "sum_xx", "sum_yy").alias("score"), "num_pairs")
+    if output_path:
+        if path_exists(spark, output_path):
+            raise FileExistsError(f"output location already exists: {output_path}")
+        write_table(sims, output_path)
+        sims = spark.read.parquet(output_path)
+    return neighbours_from_pairs(sims, titles, item_id, min_score, min_pairs, k)
