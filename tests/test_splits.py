@@ -60,3 +60,17 @@ def test_holdout_matches_sql(spark, folder, start, stop, cap, scratch_dir):
     out = f"{scratch_dir}/holdout-{folder}-{start}-{cap}"
     actual = spark_rows(P.holdout_per_user_job(spark, tables_dir, start, stop, cap, output_path=out))
     assert_same_rows(actual, duck_rows(duck(tables_dir), P.holdout_per_user_sql(start, stop, cap)))
+
+
+def test_bucketed_ordinals_equal_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tessera.operators.ranking import ordered_position
+    df = spark.read.parquet(f"{data_dir('odd')}/ratings.parquet")
+    plain = df.withColumn("p", F.row_number().over(Window.partitionBy("user_id").orderBy("seq")))
+    expected = sorted((r.seq, r.p) for r in plain.select("seq", "p").collect())
+    for buckets in (1, 3, 17):
+        got = sorted((r.seq, r.p) for r in ordered_position(df, "seq", within=["user_id"], pos_col="p", buckets=buckets).select("seq", "p").collect())
+        assert got == expected
+    glob = sorted((r.seq, r.p) for r in ordered_position(df, "seq", pos_col="p", buckets=11).select("seq", "p").collect())
+    assert [p for _, p in glob] == list(range(1, len(glob) + 1))
