@@ -17,12 +17,13 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import top_k_per_group
 from tessera.plans.splits import holdout_per_user, kfold_split
 from tessera.session import checkpoint_root
 from tessera.sources import tables
 
 INT_MAX = 2**31 - 1
-# Item factors are shipped to every task for scoring only up to this many items.
+# Item factors shipped to every scoring task at once: larger catalogues are scored block by block.
 MAX_BROADCAST_ITEMS = 1_000_000
 # Scores held at once by one scoring task (users in a chunk times items): about 160 MB of doubles.
 SCORE_CELLS = 20_000_000
@@ -131,36 +132,20 @@ def holdout_rating_predictions_job(spark: SparkSession, tables_dir: str) -> Data
     return holdout_rating_predictions(tables.ratings(spark, tables_dir))
 
 
-def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10, score_cells: int = SCORE_CELLS) -> DataFrame:
-    """The ``k`` best-scored items each user has no rating row for, ranked 1..k.
-
-    Users are scored in Arrow batches against the item factors, which are broadcast once their
-    count is checked; each user's rated items (at most the catalogue) are masked before ranking."""
-    spark = ratings.sparkSession
-    items = model.factors.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features").join(
-        model.item_bias, "item_id"
-    )
-    n_items = items.count()
-    if n_items > MAX_BROADCAST_ITEMS:
-        raise ValueError(f"{n_items} items exceed the scoring broadcast limit of {MAX_BROADCAST_ITEMS}")
-    local = items.toPandas().sort_values("item_id", kind="stable")
-    item_ids = local["item_id"].to_numpy(dtype=np.int64)
-    factors = np.stack(local["features"].to_numpy()).astype(np.float64) if n_items else np.zeros((0, 1))
-    bias = local["b_item"].to_numpy(dtype=np.float64)
-    shared = spark.sparkContext.broadcast((item_ids, factors, bias, model.mu))
-
-    users = model.factors.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features").join(
-        model.user_bias, "user_id"
-    )
-    rated = ratings.select("user_id", "item_id").distinct().groupBy("user_id").agg(
-        F.collect_list("item_id").alias("rated")
-    )
-    batch_in = users.join(rated, "user_id", "left")
+def _score_block(users_in: DataFrame, block: pd.DataFrame, k: int, score_cells: int) -> DataFrame:
+    """Each user's ``k`` best unrated items within one block of item factors, as
+    ``(user_id, item_id, raw, b_user)`` where ``raw`` is the item bias plus the factor product."""
+    spark = users_in.sparkSession
+    block = block.sort_values("item_id", kind="stable")
+    item_ids = block["item_id"].to_numpy(dtype=np.int64)
+    factors = np.stack(block["features"].to_numpy()).astype(np.float64) if len(block) else np.zeros((0, 1))
+    bias = block["b_item"].to_numpy(dtype=np.float64)
+    shared = spark.sparkContext.broadcast((item_ids, factors, bias))
 
     def score(batches):
-        ids, vecs, b_item, mu = shared.value  # ids are sorted, so rated items are found by bisection
+        ids, vecs, b_item = shared.value  # ids are sorted, so rated items are found by bisection
         kk = min(k, len(ids))
-        # Users per scoring chunk, so that one score matrix stays near SCORE_CELLS numbers.
+        # Users per scoring chunk, so that one score matrix stays near score_cells numbers.
         chunk = max(1, score_cells // max(1, len(ids)))
         for pdf in batches:
             for lo in range(0, len(pdf), chunk):
@@ -181,18 +166,51 @@ def top_items_per_user(model: FactorModel, ratings: DataFrame, k: int = 10, scor
                 best = np.take_along_axis(scores, top, axis=1)
                 keep = np.isfinite(best)
                 users = np.repeat(part["user_id"].to_numpy(dtype=np.int64), kk).reshape(-1, kk)
-                ranks = np.tile(np.arange(1, kk + 1, dtype=np.int32), (len(part), 1))
-                raw = mu + part["b_user"].to_numpy(dtype=np.float64)[:, None] + best
+                b_user = np.repeat(part["b_user"].to_numpy(dtype=np.float64), kk).reshape(-1, kk)
                 yield pd.DataFrame(
-                    {
-                        "user_id": users[keep],
-                        "rank": ranks[keep],
-                        "item_id": ids[top][keep],
-                        "predicted": np.clip(raw, 1.0, 5.0)[keep],
-                    }
+                    {"user_id": users[keep], "item_id": ids[top][keep], "raw": best[keep], "b_user": b_user[keep]}
                 )
 
-    return batch_in.mapInPandas(score, "user_id bigint, rank int, item_id bigint, predicted double")
+    return users_in.mapInPandas(score, "user_id bigint, item_id bigint, raw double, b_user double")
+
+
+def top_items_per_user(
+    model: FactorModel,
+    ratings: DataFrame,
+    k: int = 10,
+    score_cells: int = SCORE_CELLS,
+    block_items: int = MAX_BROADCAST_ITEMS,
+) -> DataFrame:
+    """The ``k`` best-scored items each user has no rating row for, ranked 1..k.
+
+    Users are scored in Arrow batches against the item factors, which are broadcast once their
+    count is checked. A catalogue larger than ``block_items`` is cut into hash blocks that are
+    broadcast one at a time; each user's best ``k`` of every block are then merged by a window.
+    Each user's rated items (at most the catalogue) are masked before ranking."""
+    items = model.factors.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features").join(
+        model.item_bias, "item_id"
+    )
+    n_items = items.count()
+    users = model.factors.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features").join(
+        model.user_bias, "user_id"
+    )
+    rated = ratings.select("user_id", "item_id").distinct().groupBy("user_id").agg(
+        F.collect_list("item_id").alias("rated")
+    )
+    users_in = users.join(rated, "user_id", "left")
+    if n_items <= block_items:
+        scored = _score_block(users_in, items.toPandas(), k, score_cells)
+    else:
+        # Hash blocks of about half the limit, so that no block exceeds it.
+        n_blocks = -(-2 * n_items // block_items)
+        blocked = items.withColumn("__blk", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
+        scored = None
+        for b in range(n_blocks):
+            part = _score_block(users_in, blocked.where(F.col("__blk") == b).drop("__blk").toPandas(), k, score_cells)
+            scored = part if scored is None else scored.unionByName(part)
+    ranked = top_k_per_group(scored, ["user_id"], [F.desc("raw"), F.asc("item_id")], k)
+    predicted = F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.lit(model.mu) + F.col("b_user") + F.col("raw")))
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", predicted.alias("predicted"))
 
 
 def factorization_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,

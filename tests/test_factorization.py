@@ -61,3 +61,13 @@ def test_chunked_scoring_matches_whole_batches(spark):
     # Three users' scores at a time, so every Arrow batch is cut into many chunks.
     chunked = sorted(tuple(r) for r in FZ.top_items_per_user(model, ratings, score_cells=3 * 40).collect())
     assert whole == chunked and len(whole) > 0
+
+
+def test_item_blocks_give_the_same_recommendations(spark):
+    tables_dir = data_dir("sf0.001")
+    ratings = spark.read.parquet(f"{tables_dir}/ratings.parquet")
+    model = FZ.fit(FZ.valid_rows(ratings))
+    whole = sorted((r.user_id, r["rank"], r.item_id) for r in FZ.top_items_per_user(model, ratings).collect())
+    # Blocks of at most ten items: the 40-item catalogue is scored in eight passes and merged.
+    blocked = sorted((r.user_id, r["rank"], r.item_id) for r in FZ.top_items_per_user(model, ratings, block_items=10).collect())
+    assert whole == blocked and len(whole) > 0
