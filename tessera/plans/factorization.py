@@ -17,12 +17,12 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import top_k_per_group
+from tessera.operators.ranking import ordered_position, top_k_per_group
 from tessera.plans.splits import holdout_per_user, kfold_split
 from tessera.session import checkpoint_root
 from tessera.sources import tables
 
-INT_MAX = 2**31 - 1
+INT_MAX = 2**31 - 1  # ALS ids are 32-bit; wider ids are renumbered densely
 # Item factors shipped to every scoring task at once: larger catalogues are scored block by block.
 MAX_BROADCAST_ITEMS = 1_000_000
 # Scores held at once by one scoring task (users in a chunk times items): about 160 MB of doubles.
@@ -35,6 +35,15 @@ class FactorModel:
     user_bias: DataFrame
     item_bias: DataFrame
     factors: ALSModel
+    # Dense 32-bit indices of user and item ids, present only when some id needs 64 bits.
+    user_index: DataFrame | None = None
+    item_index: DataFrame | None = None
+
+
+def dense_index(ids: DataFrame, col: str) -> DataFrame:
+    """``(col, idx)``: the distinct values of ``col`` numbered 1..n in order, as 32-bit ints."""
+    distinct = ids.select(col).distinct()
+    return ordered_position(distinct, col, pos_col="idx").select(col, F.col("idx").cast("int").alias("idx"))
 
 
 @dataclass
@@ -55,12 +64,15 @@ def fit(train: DataFrame, settings: FactorSettings = FactorSettings()) -> Factor
     """Fits biases and ALS factors to ``train`` rows (user_id, item_id, rating in 1..5)."""
     checkpoint_root(train.sparkSession)  # ALS checkpoints its factor lineage every few iterations
     rows = train.select("user_id", "item_id", F.col("rating").cast("double").alias("r"))
-    stats = rows.agg(F.avg("r").alias("mu"), F.max("user_id").alias("mu_u"), F.max("item_id").alias("mu_i")).first()
+    stats = rows.agg(
+        F.avg("r").alias("mu"),
+        F.greatest(F.max("user_id"), F.max("item_id")).alias("max_id"),
+        F.least(F.min("user_id"), F.min("item_id")).alias("min_id"),
+    ).first()
     if stats["mu"] is None:
         raise ValueError("no training ratings")
-    if max(stats["mu_u"], stats["mu_i"]) > INT_MAX:
-        raise ValueError("ALS needs user and item ids that fit in 32 bits")
     mu = float(stats["mu"])
+    wide = stats["max_id"] > INT_MAX or stats["min_id"] < 0
     item_bias = rows.groupBy("item_id").agg(
         (F.sum(F.col("r") - mu) / (F.count(F.lit(1)) + settings.item_bias_reg)).alias("b_item")
     )
@@ -69,21 +81,39 @@ def fit(train: DataFrame, settings: FactorSettings = FactorSettings()) -> Factor
         (F.sum(F.col("r") - mu - F.col("b_item")) / (F.count(F.lit(1)) + settings.user_bias_reg)).alias("b_user")
     )
     resid = with_item.join(user_bias, "user_id").select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("item_id").cast("int").alias("item"),
-        (F.col("r") - mu - F.col("b_item") - F.col("b_user")).alias("resid"),
+        "user_id", "item_id", (F.col("r") - mu - F.col("b_item") - F.col("b_user")).alias("resid")
     )
+    user_index = item_index = None
+    if wide:
+        # ALS takes 32-bit ids: number the distinct ids densely and train on those numbers.
+        user_index = dense_index(rows, "user_id").checkpoint(eager=True)
+        item_index = dense_index(rows, "item_id").checkpoint(eager=True)
+    resid = _with_als_ids(resid, user_index, item_index)
     als = ALS(
         userCol="user", itemCol="item", ratingCol="resid", rank=settings.rank, regParam=settings.reg,
         maxIter=settings.max_iter, seed=settings.seed, coldStartStrategy="nan", nonnegative=False,
         implicitPrefs=False, checkpointInterval=5,
     )
-    return FactorModel(mu, user_bias, item_bias, als.fit(resid))
+    return FactorModel(mu, user_bias, item_bias, als.fit(resid.select("user", "item", "resid")), user_index, item_index)
+
+
+def _with_als_ids(rows: DataFrame, user_index: DataFrame | None, item_index: DataFrame | None) -> DataFrame:
+    """Adds the 32-bit ``user`` and ``item`` columns ALS works on (-1 for ids it never saw)."""
+    if user_index is None:
+        return rows.withColumn("user", F.col("user_id").cast("int")).withColumn("item", F.col("item_id").cast("int"))
+    u = user_index.select("user_id", F.col("idx").alias("user"))
+    i = item_index.select("item_id", F.col("idx").alias("item"))
+    return (
+        rows.join(u, "user_id", "left")
+        .join(i, "item_id", "left")
+        .withColumn("user", F.coalesce("user", F.lit(-1)))
+        .withColumn("item", F.coalesce("item", F.lit(-1)))
+    )
 
 
 def predict(model: FactorModel, rows: DataFrame, out_col: str = "prediction") -> DataFrame:
     """Adds ``out_col`` to ``rows`` (which carry user_id and item_id)."""
-    keyed = rows.withColumn("user", F.col("user_id").cast("int")).withColumn("item", F.col("item_id").cast("int"))
+    keyed = _with_als_ids(rows, model.user_index, model.item_index)
     scored = model.factors.transform(keyed).withColumnRenamed("prediction", "__dot")
     scored = scored.join(model.user_bias, "user_id", "left").join(model.item_bias, "item_id", "left")
     # A side without training rows contributes nothing: an unseen user gets the item's biased
@@ -174,6 +204,13 @@ def _score_block(users_in: DataFrame, block: pd.DataFrame, k: int, score_cells:
     return users_in.mapInPandas(score, "user_id bigint, item_id bigint, raw double, b_user double")
 
 
+def _factor_ids(factors: DataFrame, index: DataFrame | None, col: str) -> DataFrame:
+    """ALS factor rows ``(id, features)`` keyed by the original ``col`` id."""
+    if index is None:
+        return factors.select(F.col("id").cast("bigint").alias(col), "features")
+    return factors.join(index, factors["id"] == index["idx"]).select(col, "features")
+
+
 def top_items_per_user(
     model: FactorModel,
     ratings: DataFrame,
@@ -187,13 +224,9 @@ def top_items_per_user(
     count is checked. A catalogue larger than ``block_items`` is cut into hash blocks that are
     broadcast one at a time; each user's best ``k`` of every block are then merged by a window.
     Each user's rated items (at most the catalogue) are masked before ranking."""
-    items = model.factors.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features").join(
-        model.item_bias, "item_id"
-    )
+    items = _factor_ids(model.factors.itemFactors, model.item_index, "item_id").join(model.item_bias, "item_id")
     n_items = items.count()
-    users = model.factors.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features").join(
-        model.user_bias, "user_id"
-    )
+    users = _factor_ids(model.factors.userFactors, model.user_index, "user_id").join(model.user_bias, "user_id")
     rated = ratings.select("user_id", "item_id").distinct().groupBy("user_id").agg(
         F.collect_list("item_id").alias("rated")
     )

@@ -71,3 +71,18 @@ def test_item_blocks_give_the_same_recommendations(spark):
     # Blocks of at most ten items: the 40-item catalogue is scored in eight passes and merged.
     blocked = sorted((r.user_id, r["rank"], r.item_id) for r in FZ.top_items_per_user(model, ratings, block_items=10).collect())
     assert whole == blocked and len(whole) > 0
+
+
+def test_wide_ids_are_renumbered(spark):
+    tables_dir = data_dir("sf0.001")
+    ratings = spark.read.parquet(f"{tables_dir}/ratings.parquet")
+    # The same ratings with user and item ids shifted past 32 bits.
+    shift = 10**12
+    wide = ratings.withColumn("user_id", F.col("user_id") + shift).withColumn("item_id", F.col("item_id") + shift)
+    model = FZ.fit(FZ.valid_rows(wide))
+    assert model.user_index is not None
+    preds = FZ.predict(model, FZ.valid_rows(wide)).agg(F.min("prediction"), F.max("prediction"), F.count(F.lit(1))).first()
+    assert 1.0 <= preds[0] <= preds[1] <= 5.0 and preds[2] == FZ.valid_rows(wide).count()
+    recs = FZ.top_items_per_user(model, wide)
+    assert recs.agg(F.min("item_id")).first()[0] > shift
+    assert recs.join(wide.select("user_id", "item_id"), ["user_id", "item_id"]).count() == 0
