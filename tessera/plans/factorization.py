@@ -135,9 +135,13 @@ def factorization_fold_rmse(ratings: DataFrame, k: int = 5, settings: FactorSett
     folded = valid_rows(kfold_split(ratings, k)).checkpoint(eager=True)
     out = []
     for i in range(1, k + 1):
-        model = fit(folded.where(F.col("fold") != i), settings)
-        test = predict(model, folded.where(F.col("fold") == i))
-        row = test.agg(F.count(F.lit(1)).alias("n"), rmse(test).alias("rmse")).first()
+        train, test = folded.where(F.col("fold") != i), folded.where(F.col("fold") == i)
+        if train.limit(1).count() == 0:
+            # Nothing to learn from: the fold gets its test count and no error figure.
+            out.append((i, test.count(), None))
+            continue
+        scored = predict(fit(train, settings), test)
+        row = scored.agg(F.count(F.lit(1)).alias("n"), rmse(scored).alias("rmse")).first()
         out.append((i, int(row["n"]), float(row["rmse"]) if row["rmse"] is not None else None))
     return spark.createDataFrame(out, "fold int, n_test bigint, rmse double")
 
@@ -153,9 +157,11 @@ def holdout_rating_predictions(
     """``(seq, rating, prediction)`` for each valid test row of the per-user holdout, from a model
     trained on the valid training rows only."""
     split = valid_rows(holdout_per_user(ratings, start, stop, max_test)).checkpoint(eager=True)
-    model = fit(split.where(F.col("split") == "train"), settings)
-    test = predict(model, split.where(F.col("split") == "test"))
-    return test.select("seq", "rating", "prediction")
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    if train.limit(1).count() == 0:
+        # No training rows: no model, so no prediction for whatever test rows exist.
+        return test.select("seq", "rating", F.lit(None).cast("double").alias("prediction"))
+    return predict(fit(train, settings), test).select("seq", "rating", "prediction")
 
 
 def holdout_rating_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +255,9 @@ def top_items_per_user(
 def factorization_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
                                   settings: FactorSettings = FactorSettings()) -> DataFrame:
     """Top ``k`` unrated items per user from a model trained on all valid ratings, with titles."""
+    spark = ratings.sparkSession
+    if valid_rows(ratings).limit(1).count() == 0:
+        return spark.createDataFrame([], "user_id bigint, rank int, item_id bigint, title string, predicted double")
     model = fit(valid_rows(ratings), settings)
     recs = top_items_per_user(model, ratings, k)
     return recs.join(movies.select("item_id", "title"), "item_id", "left").select(
