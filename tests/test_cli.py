@@ -25,3 +25,11 @@ def test_cli_explains_a_plan(spark, capsys):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert cli.main(["popular_items", "--tables", tables, "--explain"]) == 0
     assert "Physical Plan" in capsys.readouterr().out
+
+
+def test_cli_writes_a_result(spark, scratch_dir):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = f"{scratch_dir}/cli-popular"
+    assert cli.main(["popular_items", "--tables", tables, "--k", "3", "--write", out]) == 0
+    assert spark.read.parquet(out).count() == 3
