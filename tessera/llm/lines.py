@@ -213,7 +213,8 @@ def drop_repeated_lines(df: DataFrame, text_col: str = "text", min_docs: int = 1
     # Documents are named by their text: equal texts drop equal lines.
     named = df.select(F.sha2(text_col, 256).alias("id"), F.col(text_col).alias("text"))
     hits = _hits(index, _probes(named, shards, copies), copies, min_docs)
-    by_text = hits.groupBy("id").agg(F.collect_set("hashes").alias("__hits"))
+    # Written out, so that Spark can split the join at a text that has very many copies.
+    by_text = hits.groupBy("id").agg(F.collect_set("hashes").alias("__hits")).checkpoint()
 
     @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
     def kept(texts: pa.Array, hits: pa.Array) -> pa.Array:
