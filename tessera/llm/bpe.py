@@ -21,6 +21,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -38,9 +39,9 @@ _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _SAFE_CUT = re.compile(r"\S(?= \S)")
 _WINDOW_CHARS = 1 << 20
 _WINDOW_BYTES = 4096
-_SHORT_BYTES = 40
+_SHORT_BYTES = 100
 _CACHED_CHARS = 40
-_CACHE_ENTRIES = 400_000
+_CACHE_ENTRIES = 250_000
 _IDS_PER_STEP = 1 << 16
 
 
@@ -54,6 +55,27 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Recent(dict):
+    """A dictionary that holds the entries of late use and forgets the others."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def store(self, key, value) -> None:
+        if len(self) >= _CACHE_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+    def recall(self, key):
+        """The value of an entry that ``get`` doesn't find any more, or None."""
+        value = self.older.get(key)
+        if value is not None:
+            self.store(key, value)
+        return value
+
+
 class MergeTable:
     """Merges, token bytes and special tokens of one tokenizer, ready for encoding and decoding."""
 
@@ -81,8 +103,8 @@ class MergeTable:
             self.merged.append(vocab[left + right])
             pairs.append((vocab[left], vocab[right]))
         self.lookahead = self._sufficient_lookahead(pairs)
-        self.cache: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.cache = Recent()
+        self.pieces = Recent()
 
     def _sufficient_lookahead(self, pairs: list[tuple[int, int]]) -> int:
         """Bytes before the end of the known text whose tokens unknown text can still change.
@@ -110,13 +132,15 @@ class MergeTable:
 
     def _merge_short(self, ids: list[int]) -> list[int]:
         rank, size, none = self.rank.get, self.size, len(self.merged)
-        while len(ids) > 1:
-            ranks = [rank(a * size + b, none) for a, b in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best == none:
-                break
+        ranks = [rank(a * size + b, none) for a, b in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != none:
             at = ranks.index(best)
-            ids[at : at + 2] = [self.merged[best]]
+            ids[at] = new = self.merged[best]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank(ids[at - 1] * size + new, none)
+            if at < len(ranks):
+                ranks[at] = rank(new * size + ids[at + 1], none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
@@ -156,20 +180,18 @@ class MergeTable:
         if len(data) > _WINDOW_BYTES:
             steps = range(0, len(data), _WINDOW_BYTES)
             return b"".join(np.array(ids, "<i4").tobytes() for ids in self.stream(data[i : i + _WINDOW_BYTES] for i in steps))
-        return np.array(self.merge(data), "<i4").tobytes()
+        return array("i", self.merge(data)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a text that begins and ends between pieces."""
         out = []
         for m in _PIECE.finditer(chunk):
             piece = m[0]
-            ids = self.pieces.get(piece)
+            ids = self.pieces.get(piece) or self.pieces.recall(piece)
             if ids is None:
                 ids = self._piece(piece)
                 if len(piece) <= _CACHED_CHARS:
-                    if len(self.pieces) >= _CACHE_ENTRIES:
-                        self.pieces.clear()
-                    self.pieces[piece] = ids
+                    self.pieces.store(piece, ids)
             out.append(ids)
         return b"".join(out)
 
@@ -182,17 +204,20 @@ class MergeTable:
         for at in [i for i, ids in enumerate(found) if ids is None] if None in found else ():
             if at <= last:
                 continue
+            if at and (known := self.cache.recall(chunks[at])) is not None:
+                found[at] = known
+                continue
             last, chunk = at, chunks[at]
             # White space before the next space belongs to the same run as that space.
             while last + 1 < len(chunks) and (not chunk or chunk[-1].isspace()):
                 last += 1
                 chunk += " " + chunks[last]
                 found[last] = b""
-            found[at] = self._chunk(" " + chunk if at else chunk)
+            # Letters after at most one space are a single piece.
+            cut = self._piece if chunk.isalpha() else self._chunk
+            found[at] = cut(" " + chunk if at else chunk)
             if at and last == at and chunk and not chunk[-1].isspace() and len(chunk) <= _CACHED_CHARS:
-                if len(self.cache) >= _CACHE_ENTRIES:
-                    self.cache.clear()
-                self.cache[chunk] = found[at]
+                self.cache.store(chunk, found[at])
         return b"".join(found)
 
     def encode(self, text: str) -> bytes:
