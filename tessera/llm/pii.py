@@ -39,7 +39,9 @@ PATTERNS = {
     "key": r"(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?:[0-9a-f]{32,64})(?![A-Za-z0-9])",
     "number": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
 }
-ANY = "|".join(PATTERNS.values())
+# Findings start where no letter or digit stands before, and hold a digit or an @.
+ANY = f"(?<![A-Za-z0-9])(?:{'|'.join(PATTERNS.values())})"
+SOME = "[0-9@]"
 # 400 years have 189 * 773 days, so a day is a pair of numbers below these.
 _DAY_PARTS = (189, 773)
 
@@ -90,30 +92,26 @@ def _check_digit(digits: str) -> str:
     return f"pmod(-aggregate(sequence(0, length({digits}) - 1), 0L, (t, i) -> t + ({doubled}) div 10 + ({doubled}) % 10), 10)"
 
 
-def _layout(found: str, digits: str, skipped: str) -> str:
-    """SQL that puts ``digits`` in the place of those in ``found``, after the first ``skipped`` characters."""
-    step = f"""CASE WHEN c BETWEEN '0' AND '9' THEN named_struct('out', concat(s.out, substr({digits}, s.n, 1)), 'n', s.n + 1)
-        ELSE named_struct('out', concat(s.out, c), 'n', s.n) END"""
-    start = f"named_struct('out', left({found}, {skipped}), 'n', 1)"
-    return f"aggregate(split(substr({found}, {skipped} + 1), ''), {start}, (s, c) -> {step}, s -> s.out)"
+_DIGITS = """concat(lpad(CAST(f.new.a AS STRING), length(f.body) div 2, '0'),
+    lpad(CAST(f.new.b AS STRING), length(f.body) - length(f.body) div 2, '0'))"""
+_DAY = f"date_add(DATE'1800-01-01', CAST(f.new.a * {_DAY_PARTS[1]} + f.new.b AS INT))"
+# A number keeps the difference between its last digit and the one that would make it valid.
+_OUT = f"""CASE f.kind WHEN 'year first' THEN date_format({_DAY}, 'yyyyMMdd') WHEN 'year last' THEN date_format({_DAY}, 'ddMMyyyy')
+    WHEN 'number' THEN concat(f.digits, pmod({_check_digit('f.digits')} + CAST(right(f.found, 1) AS INT) - {_check_digit('f.body')}, 10))
+    ELSE f.digits END"""
+_SKIPPED = "CASE f.kind WHEN 'phone' THEN length(regexp_extract(f.found, '^([+][0-9]{1,3}(?=[ (-])|[+][0-9])', 1)) ELSE 0 END"
+# The new digits in the places of the old ones.
+_LAYOUT = """aggregate(split(substr(f.found, f.skipped + 1), ''), named_struct('out', left(f.found, f.skipped), 'n', 1), (s, c) ->
+    CASE WHEN c BETWEEN '0' AND '9' THEN named_struct('out', concat(s.out, substr(f.out, s.n, 1)), 'n', s.n + 1)
+    ELSE named_struct('out', concat(s.out, c), 'n', s.n) END, s -> s.out)"""
 
 
 def _written(key: str) -> str:
-    digits = "concat(lpad(CAST(f.new.a AS STRING), length(f.body) div 2, '0'), lpad(CAST(f.new.b AS STRING), length(f.body) - length(f.body) div 2, '0'))"
-    old_check = f"CAST(right(regexp_replace(f.found, '[^0-9]', ''), 1) AS INT) - {_check_digit('f.body')}"
-    number = f"concat({digits}, pmod({_check_digit(f'({digits})')} + {old_check}, 10))"
-    code = "length(regexp_extract(f.found, '^([+][0-9]{1,3}(?=[ (-])|[+][0-9])', 1))"
-    day = f"date_add(DATE'1800-01-01', CAST(f.new.a * {_DAY_PARTS[1]} + f.new.b AS INT))"
-    octets = "concat_ws('.', f.new.a div 256, f.new.a % 256, f.new.b div 256, f.new.b % 256)"
     return f"""CASE f.kind
         WHEN 'mail' THEN concat('user-', substr(sha2(concat({key}, ':mail:', lower(f.found)), 256), 1, 12), regexp_extract(f.found, '@.*', 0))
         WHEN 'key' THEN left(sha2(concat({key}, ':key:', f.found), 256), length(f.found))
-        WHEN 'address' THEN {octets}
-        WHEN 'year first' THEN coalesce({_layout('f.found', f"date_format({day}, 'yyyyMMdd')", '0')}, f.found)
-        WHEN 'year last' THEN coalesce({_layout('f.found', f"date_format({day}, 'ddMMyyyy')", '0')}, f.found)
-        WHEN 'phone' THEN {_layout('f.found', digits, code)}
-        WHEN 'security' THEN {_layout('f.found', digits, '0')}
-        ELSE {_layout('f.found', number, '0')} END"""
+        WHEN 'address' THEN concat_ws('.', f.new.a div 256, f.new.a % 256, f.new.b div 256, f.new.b % 256)
+        ELSE coalesce({_LAYOUT}, f.found) END"""
 
 
 def pseudonymise(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -126,9 +124,12 @@ def pseudonymise(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
         (_BODY, "body", ["found", "kind", "class"]),
         (_halves(), "half", ["found", "kind", "class", "body"]),
         (_permuted(secret), "new", ["found", "kind", "body", "class", "half"]),
+        (_DIGITS, "digits", ["found", "kind", "body", "new"]),
+        (_OUT, "out", ["found", "kind", "body", "new", "digits"]),
+        (_SKIPPED, "skipped", ["found", "kind", "new", "out"]),
     ]
     text = F.col(text_col)
-    found = F.when(text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    found = F.when(text.rlike(SOME) & text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     out = df.withColumn("__pii", F.transform(found, lambda f: F.struct(f.alias("found"))))
     for value, name, have in steps:
         out = out.withColumn("__pii", F.expr(add(value, name, have)))
