@@ -68,7 +68,9 @@ JOBS = {
     "recommend_for_user": recommend.recommend_for_user_job,
     "similar_items": recommend.similar_items_job,
     "similar_items_all": recommend.similar_items_all_job,
+    "similar_items_by_title": recommend.similar_items_by_title_job,
     "similarity_table_export": recommend.similarity_table_export_job,
+    "station_monthly_temperatures": weather.station_monthly_temperatures_job,
     "station_temperature_range": weather.station_temperature_range_job,
     "streaming_item_counts_by_day": streaming.streaming_item_counts_by_day_job,
     "streaming_latest_rating_upsert": streaming.streaming_latest_rating_upsert_job,

@@ -5,27 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Unicode treats as case-ignorable when deciding whether a capital sigma ends a word:
-# nonspacing and enclosing marks, format characters, modifier letters and symbols, and the
-# word-internal punctuation apostrophe, full stop, colon, middle dot, right single quote.
-_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’]"
-_CASED = r"[\p{Lu}\p{Ll}\p{Lt}]"
-# A capital sigma preceded by a cased letter and not followed by one is a final sigma.
-_FINAL_SIGMA = rf"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
-
 # Word characters: Unicode letters (L), numbers (N) and the underscore; anything else separates.
 WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
 
 
-def lower_full(col: Column) -> Column:
-    """Lower-case by the Unicode default mapping, including the word-final sigma rule."""
-    # Only lines holding a capital sigma need the context-dependent rule.
-    return F.lower(F.when(col.contains("Σ"), F.regexp_replace(col, _FINAL_SIGMA, "ς")).otherwise(col))
-
-
 def words(col: Column) -> Column:
     """Array of the lower-cased words of a text column; empty pieces are dropped."""
-    return F.filter(F.split(lower_full(col), WORD_SEPARATOR), lambda w: w != F.lit(""))
+    return F.filter(F.split(F.lower(col), WORD_SEPARATOR), lambda w: w != F.lit(""))
 
 
 def strip_non_ascii(col: Column) -> Column:

@@ -3,8 +3,8 @@
 Each round joins the current frontier to the edges leaving it, sums the edge copies per reached
 node (a partial aggregate, so hub nodes do not pile up in one task), checkpoints that small
 result, and keeps the nodes not seen before as the next frontier. Only counts come back to the
-driver. The edge table is hash-partitioned by source once and checkpointed, so later rounds shuffle
-only the frontier; a frontier whose counted size is under ``broadcast_rows`` is broadcast instead.
+driver. The edge table is grouped and checkpointed once. Each round reads it again; adaptive execution
+broadcasts a frontier that turns out small and otherwise shuffles both sides, splitting hub nodes.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass
 class BfsRound:
@@ -44,10 +42,10 @@ class BfsResult:
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edge copies per (src, dst), hash-partitioned by ``src`` and checkpointed for repeated joins."""
+    """Edge copies per (src, dst), checkpointed for repeated joins."""
     checkpoint_root(edges.sparkSession)
     agg = edges.groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
-    return agg.repartition("src").checkpoint(eager=True)
+    return agg.checkpoint(eager=True)
 
 
 def bfs(
@@ -58,7 +56,6 @@ def bfs(
     target: int | None = None,
     stop_at_hit: bool = False,
     heads: DataFrame | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> BfsResult:
     """Shortest hop counts from ``start`` along ``edges`` (src, dst, copies), up to ``max_depth``.
 
@@ -83,9 +80,8 @@ def bfs(
             # An empty frontier offers nothing; later rounds only report zeros.
             rounds.append(BfsRound(i, 0, 0, 0, 0))
             continue
-        f = F.broadcast(frontier) if frontier_size <= broadcast_rows else frontier
         offers = (
-            prepared.join(f, prepared["src"] == f["node_id"])
+            prepared.join(frontier, prepared["src"] == frontier["node_id"])
             .groupBy(F.col("dst").alias("node_id"))
             .agg(F.sum("copies").alias("copies"))
             .checkpoint(eager=True)

@@ -21,7 +21,8 @@ def _symmetric(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     sym = _symmetric(edges)
-    mins = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    # Written out, so that Spark can split the join at a node that most edges hang on.
+    mins = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")).checkpoint()
     return (
         sym.where(F.col("dst") > F.col("src"))
         .join(mins, "src")
@@ -35,13 +36,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
-    mins = down.groupBy("src").agg(F.min("dst").alias("m"))
+    mins = down.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     moved = down.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = mins.select("src", F.col("m").alias("dst"))
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label of every node in ``nodes`` (column ``node_id``): the smallest id in its weakly connected
     component under ``edges`` (``src``, ``dst``; direction and self-loops ignored)."""
     checkpoint_root(nodes.sparkSession)
@@ -52,16 +53,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .checkpoint(eager=True)
     )
     size = current.count()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         # Two distinct edge sets of equal size are equal when one holds nothing the other lacks.
         nxt_size = nxt.count()
         changed = nxt_size != size or nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() > 0
         current, size = nxt, nxt_size
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged edges run from each node straight to its component's smallest id.
     label = current.groupBy(F.col("src").alias("node_id")).agg(F.min("dst").alias("component"))
     return nodes.join(label, "node_id", "left").select(

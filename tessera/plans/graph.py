@@ -130,7 +130,9 @@ def literal_degree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def most_connected(parsed: DataFrame, names: DataFrame) -> DataFrame:
     """The node with the most connections (ties to the smallest id) and its name, if any."""
     best = top_k(node_degree(parsed), [F.desc("connections"), F.asc("node_id")], 1)
-    return best.join(names.select("node_id", "name"), "node_id", "left").select("node_id", "name", "connections")
+    # Only the winner's name is kept before the join.
+    name = names.select("node_id", "name").join(F.broadcast(best.select("node_id")), "node_id", "left_semi")
+    return best.join(name, "node_id", "left").select("node_id", "name", "connections")
 
 
 MOST_CONNECTED_SQL = f"""

@@ -197,6 +197,30 @@ def similar_items_all_job(
     return similar_items_all(tables.ratings(spark, tables_dir), min_score, min_pairs, k)
 
 
+def similar_items_by_title(
+    ratings: DataFrame, movies: DataFrame, text: str, min_score: float = 0.97, min_pairs: int = 50, k: int = 10
+) -> DataFrame:
+    """Best neighbours of every film whose title contains ``text``, whatever its case.
+
+    All matching films are listed, also when several share a title; one without neighbours has a single
+    row with rank 0."""
+    wanted = F.lower(F.lit(text.strip()))
+    films = movies.where(F.contains(F.lower("title"), wanted)).select("item_id", "title")
+    names = movies.select(F.col("item_id").alias("neighbor_id"), F.col("title").alias("neighbor_title"))
+    best = similar_items_all(ratings, min_score, min_pairs, k).join(names, "neighbor_id", "left")
+    return films.join(best, "item_id", "left").select(
+        "item_id", "title", F.coalesce("rank", F.lit(0)).alias("rank"), "neighbor_id", "neighbor_title", "score", "num_pairs"
+    )
+
+
+def similar_items_by_title_job(
+    spark: SparkSession, tables_dir: str, text: str = "the", min_score: float = 0.97, min_pairs: int = 50, k: int = 10
+) -> DataFrame:
+    return similar_items_by_title(
+        tables.ratings(spark, tables_dir), tables.movies(spark, tables_dir), text, min_score, min_pairs, k
+    )
+
+
 # ---------------------------------------------------------------- pruned search for strong pairs
 
 def strong_pairs(ratings: DataFrame, min_score: float = 0.97, min_pairs: int = 50) -> DataFrame:
@@ -308,7 +332,10 @@ def recommend_for_user(
         sims.join(rated, "anchor")
         .groupBy(F.col("other").alias("item_id"))
         .agg(
-            (F.sum(F.col("score") * F.col("r")) / F.sum("score")).alias("predicted"),
+            # Equal ratings predict exactly themselves, so that support and id decide between items.
+            F.when(F.min("r") == F.max("r"), F.min("r"))
+            .otherwise(F.sum(F.col("score") * F.col("r")) / F.sum("score"))
+            .alias("predicted"),
             F.count(F.lit(1)).alias("support"),
         )
     )

@@ -7,7 +7,7 @@ as ``v * 0.1 * 1.8 + 32.0``. A busy station is reduced by partial aggregation be
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.units import fixed_label, tenths_c_to_f
@@ -153,3 +153,35 @@ def approx_station_temperature_quantiles(readings: DataFrame, element: str = "TM
 
 def approx_station_temperature_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_station_temperature_quantiles(tables.station_readings(spark, tables_dir))
+
+
+def station_monthly_temperatures(readings: DataFrame) -> DataFrame:
+    """Mean daily high and low of each station and month in Fahrenheit, beside the means of the same
+    calendar month over all years. A day counts once, however many clean readings it has."""
+    clean = readings_quarantine(readings).where(F.col("reason").isNull())
+    value = tenths_c_to_f(F.col("value"))
+    days = clean.where(F.col("element").isin("TMAX", "TMIN")).groupBy("station_id", "obs_date").agg(
+        F.max(F.when(F.col("element") == "TMAX", value)).alias("high"),
+        F.min(F.when(F.col("element") == "TMIN", value)).alias("low"),
+    )
+    months = days.groupBy("station_id", F.substring("obs_date", 1, 6).alias("month")).agg(
+        F.avg("high").alias("mean_high_f"), F.avg("low").alias("mean_low_f")
+    )
+    same = Window.partitionBy("station_id", F.substring("month", 5, 2))
+    return months.select(
+        "*", F.avg("mean_high_f").over(same).alias("normal_high_f"), F.avg("mean_low_f").over(same).alias("normal_low_f")
+    )
+
+
+STATION_MONTHLY_TEMPERATURES_SQL = """
+WITH c AS (SELECT DISTINCT station_id, obs_date, element, value * 0.1 * 1.8 + 32.0 AS f FROM station_readings
+           WHERE element IN ('TMAX', 'TMIN') AND value IS NOT NULL AND q_flag IS NULL),
+d AS (SELECT station_id, obs_date, max(f) FILTER (element = 'TMAX') AS high, min(f) FILTER (element = 'TMIN') AS low
+      FROM c GROUP BY ALL),
+m AS (SELECT station_id, obs_date[1:6] AS month, avg(high) AS h, avg(low) AS l FROM d GROUP BY ALL)
+SELECT station_id, month, h, l, avg(h) OVER w, avg(l) OVER w FROM m WINDOW w AS (PARTITION BY station_id, month[5:6])
+"""
+
+
+def station_monthly_temperatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_monthly_temperatures(tables.station_readings(spark, tables_dir))

@@ -19,7 +19,7 @@ from tessera.functions.units import fixed_label, tenths_c_to_f
 from tessera.operators.ranking import top_k
 from tessera.plans.graph import parse_adjacency
 from tessera.plans.ratings import classify_ratings
-from tessera.session import scratch_path
+from tessera.session import is_folder, scratch_path
 from tessera.sources import tables
 from tessera.sources.tables import RATINGS_SCHEMA
 from tessera.streaming.changelog import compact, current_rows, epoch_writer, read_changelog, split_epoch_writer
@@ -33,6 +33,12 @@ LINES_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructFie
 BOOK_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("text", T.StringType())])
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from, be it one file or a folder of part files."""
+    path = tables.table_path(tables_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def read_stream(
     spark: SparkSession, source_dir: str, schema: T.StructType, pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
@@ -89,7 +95,8 @@ def rating_histogram_table(spark: SparkSession, output: str) -> DataFrame:
 def streaming_rating_histogram_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                    checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "rating-histogram", output, checkpoint)
-    _run(start_rating_histogram(spark, tables_dir, p.output, p.checkpoint, "ratings.parquet"))
+    source, pattern = table_files(spark, tables_dir, "ratings")
+    _run(start_rating_histogram(spark, source, p.output, p.checkpoint, pattern))
     return rating_histogram_table(spark, p.output)
 
 
@@ -115,7 +122,8 @@ def popular_items_table(spark: SparkSession, output: str, k: int = 10) -> DataFr
 def streaming_popular_items_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                 checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "item-counts", output, checkpoint)
-    _run(start_item_counts(spark, tables_dir, p.output, p.checkpoint, "ratings.parquet"))
+    source, pattern = table_files(spark, tables_dir, "ratings")
+    _run(start_item_counts(spark, source, p.output, p.checkpoint, pattern))
     return popular_items_table(spark, p.output)
 
 
@@ -146,7 +154,8 @@ def word_counts_table(spark: SparkSession, output: str) -> DataFrame:
 def streaming_word_counts_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "word-counts", output, checkpoint)
-    _run(start_word_counts(spark, tables_dir, p.output, p.checkpoint, "book_lines.parquet"))
+    source, pattern = table_files(spark, tables_dir, "book_lines")
+    _run(start_word_counts(spark, source, p.output, p.checkpoint, pattern))
     return word_counts_table(spark, p.output)
 
 
@@ -176,7 +185,8 @@ def min_temperature_table(spark: SparkSession, output: str) -> DataFrame:
 def streaming_min_temperature_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                   checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "min-temperature", output, checkpoint)
-    _run(start_min_temperature(spark, tables_dir, p.output, p.checkpoint, "station_readings.parquet"))
+    source, pattern = table_files(spark, tables_dir, "station_readings")
+    _run(start_min_temperature(spark, source, p.output, p.checkpoint, pattern))
     return min_temperature_table(spark, p.output)
 
 
@@ -201,7 +211,8 @@ def node_degree_table(spark: SparkSession, output: str) -> DataFrame:
 def streaming_node_degree_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "node-degree", output, checkpoint)
-    _run(start_node_degree(spark, tables_dir, p.output, p.checkpoint, "cooccur_lines.parquet"))
+    source, pattern = table_files(spark, tables_dir, "cooccur_lines")
+    _run(start_node_degree(spark, source, p.output, p.checkpoint, pattern))
     return node_degree_table(spark, p.output)
 
 
@@ -239,7 +250,8 @@ def streaming_ratings_ingest_job(spark: SparkSession, tables_dir: str, clean_pat
     quarantine_path = quarantine_path or scratch_path(spark, "ingest-quarantine")
     checkpoint = checkpoint or scratch_path(spark, "ingest-state")
     movies = tables.movies(spark, tables_dir)
-    _run(start_ratings_ingest(spark, tables_dir, movies, clean_path, quarantine_path, checkpoint, "ratings.parquet"))
+    source, pattern = table_files(spark, tables_dir, "ratings")
+    _run(start_ratings_ingest(spark, source, movies, clean_path, quarantine_path, checkpoint, pattern))
     return ingest_status_table(spark, clean_path, quarantine_path)
 
 
@@ -276,7 +288,8 @@ def latest_rating_table(spark: SparkSession, output: str) -> DataFrame:
 def streaming_latest_rating_upsert_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                        checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "latest-rating", output, checkpoint)
-    _run(start_latest_rating(spark, tables_dir, p.output, p.checkpoint, "ratings.parquet"))
+    source, pattern = table_files(spark, tables_dir, "ratings")
+    _run(start_latest_rating(spark, source, p.output, p.checkpoint, pattern))
     return latest_rating_table(spark, p.output)
 
 
@@ -320,5 +333,6 @@ def item_counts_by_day_table(spark: SparkSession, output: str) -> DataFrame:
 def streaming_item_counts_by_day_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                      checkpoint: str | None = None) -> DataFrame:
     p = _Paths(spark, "item-day-counts", output, checkpoint)
-    _run(start_item_counts_by_day(spark, tables_dir, p.output, p.checkpoint, pattern="ratings.parquet"))
+    source, pattern = table_files(spark, tables_dir, "ratings")
+    _run(start_item_counts_by_day(spark, source, p.output, p.checkpoint, pattern=pattern))
     return item_counts_by_day_table(spark, p.output)

@@ -122,3 +122,29 @@ def test_item_counts_by_day_with_late_files(spark, tables_dir, scratch_dir):
         assert n <= exact[key]
     # The late third is far behind the watermark: its days are not counted.
     assert sum(got.values()) < sum(exact.values())
+
+
+@pytest.mark.parametrize("job, batch", [
+    (S.streaming_rating_histogram_job, R.rating_histogram_job), (S.streaming_popular_items_job, R.popular_items_job),
+    (S.streaming_word_counts_job, X.word_counts_job), (S.streaming_min_temperature_job, W.min_temperature_job),
+    (S.streaming_node_degree_job, G.node_degree_job), (S.streaming_latest_rating_upsert_job, R.latest_rating_per_pair_job),
+])
+def test_folder_tables(spark, folder_tables, job, batch):
+    rows = spark_rows(job(spark, folder_tables))
+    assert rows
+    assert_same_rows(rows, spark_rows(batch(spark, folder_tables)))
+
+
+def test_folder_tables_ingest_and_days(spark, folder_tables):
+    lines = spark.read.parquet(f"{folder_tables}/ratings.parquet").count()
+    assert S.streaming_ratings_ingest_job(spark, folder_tables).count() == lines
+    assert S.streaming_item_counts_by_day_job(spark, folder_tables).count() > 0
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, scratch_dir):
+    """The smallest tables, each stored as a folder of several part files."""
+    for t in ("ratings", "movies", "book_lines", "station_readings", "cooccur_lines"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet")
+        table.repartition(3).write.parquet(f"{scratch_dir}/folders/{t}.parquet")
+    return f"{scratch_dir}/folders"

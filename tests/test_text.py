@@ -31,7 +31,7 @@ def ascii_only(w):
 
 
 def test_small_rules(spark):
-    df = spark.createDataFrame([(1, "Café caf don't x_1 東京 CAF!"), (2, "ΟΔΟΣ ΣΑΣ")], "line_no bigint, text string")
+    df = spark.createDataFrame([(1, "Café caf don't x_1 東京 CAF!"), (2, "ΟΔΟΣ ΣΑΣ ΑΣ‘Α")], "line_no bigint, text string")
     got = {(r.word, r.display, r["count"]) for r in X.word_counts(df).collect()}
     assert got == {("café", "caf", 1), ("don", "don", 1), ("t", "t", 1), ("x_1", "x_1", 1), ("caf", "caf", 2)}
     words = {r.word for r in X.word_frequencies(df).collect()}

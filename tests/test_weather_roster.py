@@ -58,3 +58,8 @@ def test_station_quantile_bounds(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vs) if x == p]
             assert ranks and min(abs(r - target) for r in ranks) <= tol
+
+
+def test_monthly_temperatures(spark):
+    rows = spark_rows(W.station_monthly_temperatures_job(spark, data_dir("sf0.01")))
+    assert_same_rows(rows, duck_rows(duck(data_dir("sf0.01")), W.STATION_MONTHLY_TEMPERATURES_SQL))
