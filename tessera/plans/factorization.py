@@ -3,8 +3,8 @@ factors fitted to what the biases leave unexplained.
 
 ``prediction = mu + b_user + b_item + <p_user, q_item>``, clipped to [1, 5]. The biases are two
 grouped aggregations; the factors are Spark's blocked ALS, which partitions users and items and
-never gathers a rating matrix in one place. Rows whose user or item has no training rating get
-the mean training rating.
+never gathers a rating matrix in one place. Rows whose user has no training rating are predicted
+by the mean and the item's bias, rows whose item has none by the mean and the user's bias.
 """
 
 from __future__ import annotations

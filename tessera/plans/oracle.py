@@ -18,6 +18,7 @@ def reference_sql() -> dict[str, str]:
         "popular_items_titled": ratings.POPULAR_ITEMS_TITLED_SQL,
         "ratings_per_user": ratings.RATINGS_PER_USER_SQL,
         "item_rating_summary": ratings.ITEM_RATING_SUMMARY_SQL,
+        "station_monthly_temperatures": weather.STATION_MONTHLY_TEMPERATURES_SQL,
         "top_rated_items": ratings.TOP_RATED_ITEMS_SQL,
         "ratings_by_occupation": ratings.RATINGS_BY_OCCUPATION_SQL,
         "ratings_by_genre": ratings.RATINGS_BY_GENRE_SQL,
