@@ -76,7 +76,7 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS, share:
 
 
 def with_copies(
-    df: DataFrame, source_col: str = "source", text_col: str = "text", seed: int = 0, rows_per_bucket: int = 1_000_000
+    df: DataFrame, source_col: str = "source", text_col: str = "text", seed: int = 0, rows_per_bucket: int = 20_000
 ) -> DataFrame:
     """Adds ``size`` (words), ``source_size``, ``target`` and ``copies``: how often the mix takes a row."""
     checkpoint_root(df.sparkSession)
