@@ -13,7 +13,8 @@ import inspect
 import sys
 import typing
 
-from tessera.plans import evaluation, factorization, formats, graph, ratings, recommend, roster, splits, text, weather
+from tessera.plans import connections, evaluation, factorization, formats, graph, ratings, recommend, refresh, roster, splits, text, weather
+from tessera.streaming import deliveries
 from tessera.streaming import jobs as streaming
 
 JOBS = {
@@ -27,6 +28,7 @@ JOBS = {
     "ascii_titles": formats.ascii_titles_job,
     "bfs_distances": graph.bfs_distances_job,
     "bfs_progress": graph.bfs_progress_job,
+    "chapter_keywords": text.chapter_keywords_job,
     "connected_components": graph.connected_components_job,
     "degrees_of_separation": graph.degrees_of_separation_job,
     "distance_histogram": graph.distance_histogram_job,
@@ -53,10 +55,12 @@ JOBS = {
     "most_connected": graph.most_connected_job,
     "names_space_roundtrip": formats.names_space_roundtrip_job,
     "node_degree": graph.node_degree_job,
+    "node_influence": connections.node_influence_job,
     "nodes_without_names": graph.nodes_without_names_job,
     "parse_cooccur_lines": graph.parse_cooccur_lines_job,
     "popular_items": ratings.popular_items_job,
     "popular_items_titled": ratings.popular_items_titled_job,
+    "rating_delivery_import": deliveries.rating_delivery_import_job,
     "rating_histogram": ratings.rating_histogram_job,
     "ratings_by_genre": ratings.ratings_by_genre_job,
     "ratings_by_occupation": ratings.ratings_by_occupation_job,
@@ -66,9 +70,11 @@ JOBS = {
     "readings_positional_parse": formats.readings_positional_parse_job,
     "readings_quarantine": weather.readings_quarantine_job,
     "recommend_for_user": recommend.recommend_for_user_job,
+    "routes_to_target": connections.routes_to_target_job,
     "similar_items": recommend.similar_items_job,
     "similar_items_all": recommend.similar_items_all_job,
     "similar_items_by_title": recommend.similar_items_by_title_job,
+    "similarity_refresh": refresh.similarity_refresh_job,
     "similarity_table_export": recommend.similarity_table_export_job,
     "station_monthly_temperatures": weather.station_monthly_temperatures_job,
     "station_temperature_range": weather.station_temperature_range_job,

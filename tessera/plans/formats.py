@@ -110,7 +110,7 @@ def name_lines(names: DataFrame) -> DataFrame:
 
 
 def read_space_names(spark: SparkSession, path: str) -> DataFrame:
-    return read_delimited(spark, path, NAMES_SCHEMA, " ")
+    return read_delimited(spark, path, NAMES_SCHEMA, " ", null="\x00")
 
 
 def names_space_roundtrip_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def read_stream(
     return reader.parquet(source_dir)
 
 
-def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
+def start_query(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
            available_now: bool, name: str) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.queryName(name)
@@ -80,7 +80,7 @@ def start_rating_histogram(spark: SparkSession, source_dir: str, output: str, ch
     """Running count of rating lines per rating value."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
     agg = s.groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "rating_histogram")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "rating_histogram")
 
 
 def compact_rating_histogram(spark: SparkSession, output: str) -> int | None:
@@ -111,7 +111,7 @@ def start_item_counts(spark: SparkSession, source_dir: str, output: str, checkpo
     """Running count of rating lines for every item (all items, not only the leaders)."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
     agg = s.groupBy("item_id").agg(F.count(F.lit(1)).alias("count"))
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "item_counts")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "item_counts")
 
 
 def popular_items_table(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
@@ -138,7 +138,7 @@ def start_word_counts(spark: SparkSession, source_dir: str, output: str, checkpo
     """Running word frequencies of arriving book lines."""
     s = read_stream(spark, source_dir, BOOK_SCHEMA, pattern, max_files_per_trigger)
     agg = s.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "word_counts")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "word_counts")
 
 
 def word_counts_table(spark: SparkSession, output: str) -> DataFrame:
@@ -174,7 +174,7 @@ def start_min_temperature(spark: SparkSession, source_dir: str, output: str, che
         .groupBy("station_id")
         .agg(F.min(tenths_c_to_f(F.col("value"))).alias("min_f"))
     )
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "min_temperature")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "min_temperature")
 
 
 def min_temperature_table(spark: SparkSession, output: str) -> DataFrame:
@@ -201,7 +201,7 @@ def start_node_degree(spark: SparkSession, source_dir: str, output: str, checkpo
     """Running neighbour count of every head of a valid adjacency line; invalid lines are skipped."""
     s = read_stream(spark, source_dir, LINES_SCHEMA, pattern, max_files_per_trigger)
     agg = parse_adjacency(s).groupBy("node_id").agg(F.sum(F.size("neighbors").cast("bigint")).alias("connections"))
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "node_degree")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "node_degree")
 
 
 def node_degree_table(spark: SparkSession, output: str) -> DataFrame:
@@ -233,7 +233,7 @@ def start_ratings_ingest(spark: SparkSession, source_dir: str, movies: DataFrame
     )
     cols = [f.name for f in RATINGS_SCHEMA.fields]
     sink = split_epoch_writer({"ok": (clean_path, cols), "rejected": (quarantine_path, cols + ["reason"])}, "status")
-    return _start(checked, sink, checkpoint, "append", available_now, "ratings_ingest")
+    return start_query(checked, sink, checkpoint, "append", available_now, "ratings_ingest")
 
 
 def ingest_status_table(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -278,7 +278,7 @@ def start_latest_rating(spark: SparkSession, source_dir: str, output: str, check
         "user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"),
         F.col("w.seq").alias("seq"), "n_lines",
     )
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "latest_rating")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "latest_rating")
 
 
 def latest_rating_table(spark: SparkSession, output: str) -> DataFrame:
@@ -317,7 +317,7 @@ def start_item_counts_by_day(spark: SparkSession, source_dir: str, output: str,
             "count",
         )
     )
-    return _start(agg, epoch_writer(output), checkpoint, "update", available_now, "item_counts_by_day")
+    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "item_counts_by_day")
 
 
 ITEM_COUNTS_BY_DAY_SQL = """

@@ -41,7 +41,7 @@ def test_names_roundtrip(spark, folder, scratch_dir):
 
 
 def test_names_with_quotes_and_spaces(spark, scratch_dir):
-    rows = [(1, "RED FOX"), (2, 'SAY "HI" '), (3, None), (4, "A/B ")]
+    rows = [(1, "RED FOX"), (2, 'SAY "HI" '), (3, None), (4, "A/B "), (5, "")]
     names = spark.createDataFrame(rows, "node_id bigint, name string")
     path = f"{scratch_dir}/names-small"
     T.write_lines(T.name_lines(names), path)

@@ -1,3 +1,5 @@
+import math
+import re
 import unicodedata
 from collections import Counter
 
@@ -71,3 +73,36 @@ def test_approx_distinct_words(spark):
     row = X.approx_distinct_words_job(spark, data_dir("sf0.01")).first()
     assert row.occurrences == sum(counts.values())
     assert abs(row.distinct_words - len(counts)) <= 0.02 * len(counts)
+
+
+def python_keywords(lines, k=10):
+    """Row by row: chapters in line order, then counts weighted by how few chapters hold a word."""
+    chapters, chapter = {}, None
+    for line_no, text in sorted(lines):
+        if chapter is None or re.fullmatch(r"CHAPTER [0-9]+", (text or "").strip()):
+            chapter = line_no
+        chapters.setdefault(chapter, Counter()).update(python_words(text or ""))
+    df = Counter(w for words in chapters.values() for w in words)
+    out = []
+    for chapter, words in chapters.items():
+        scored = [(-round(n * math.log(len(chapters) / df[w]), 6), w, n) for w, n in words.items()]
+        best = sorted(x for x in scored if x[0] < 0)[:k]
+        out += [(chapter, rank, w, n, -score) for rank, (score, w, n) in enumerate(best, 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chapter_keywords(spark, folder):
+    lines = [tuple(r) for r in spark.read.parquet(f"{data_dir(folder)}/book_lines.parquet").select("line_no", "text").collect()]
+    got = sorted(tuple(r) for r in X.chapter_keywords_job(spark, data_dir(folder)).collect())
+    assert got == python_keywords(lines)
+
+
+def test_chapters_span_partitions(spark):
+    # A made-up book: a foreword, two chapters with one heading, and a line that only looks like one.
+    texts = ["fox", "fox den", " CHAPTER 1 ", "owl", "owl", "CHAPTER one", "bat", "CHAPTER 1", "elk", "", None]
+    lines = [(i, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(lines, "line_no bigint, text string").repartition(5)
+    assert {r.line_no: r.chapter for r in X.with_chapter(df).collect()} == dict(zip(range(11), [0, 0, 2, 2, 2, 2, 2, 7, 7, 7, 7]))
+    assert sorted(tuple(r) for r in X.chapter_keywords(df).collect()) == python_keywords(lines)
+    assert X.chapter_keywords(df.limit(0)).count() == 0
