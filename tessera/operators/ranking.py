@@ -51,9 +51,8 @@ def with_range_bucket(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     return bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double"))).drop(tmp)
 
 
-# Upper bound on rows per range bucket when the row count is known, and on the bucket count.
+# Upper bound on rows per range bucket when the row count is known.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
 
 
 def ordered_position(
@@ -76,7 +75,6 @@ def ordered_position(
         buckets = max(1, df.rdd.getNumPartitions())
         if n_rows:
             buckets = max(buckets, -(-int(n_rows) // ROWS_PER_BUCKET))
-    buckets = min(buckets, MAX_BUCKETS)
     bucketed = with_range_bucket(df, order_col, buckets)
     keys = within + [_BUCKET]
     numbered = bucketed.withColumn(
