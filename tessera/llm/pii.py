@@ -15,7 +15,7 @@ returned as it is.
 | IPv4 addresses | being an address | all octets |
 | dates from 1800 to 2199, year first or last | layout, being a date | the day |
 | mail addresses | domain | mailbox |
-| keys of 32 to 64 hexadecimal digits | length | all digits |
+| keys of 32 to 64 hexadecimal digits | length, capitals | all digits |
 
 Defined results: a null text stays null with no findings, invalid dates and addresses stay as they are,
 repeated rows get the same pseudonyms, existing columns with the names of result columns are replaced.
@@ -31,12 +31,12 @@ from tessera.sources.tables import load_table
 ROUNDS = 8  # even, so that both halves end at their own size
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 PATTERNS = {
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "mail": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "phone": r"\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
     "address": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "date": r"(?<![0-9])(?:(?:18|19|20|21)[0-9]{2}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2(?:18|19|20|21)[0-9]{2})(?![0-9])",
     "security": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "key": r"(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?:[0-9a-f]{32,64})(?![A-Za-z0-9])",
+    "key": r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
     "number": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
 }
 # Findings start where no letter or digit stands before, and hold a digit or an @.
@@ -53,7 +53,7 @@ def _kind(found: str) -> str:
         WHEN {found} RLIKE '^[0-9]{{4}}[-/.][0-9]{{2}}[-/.][0-9]{{2}}$' THEN 'year first'
         WHEN {found} RLIKE '^[0-9]{{2}}[-/.][0-9]{{2}}[-/.][0-9]{{4}}$' THEN 'year last'
         WHEN {found} RLIKE '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' THEN 'security'
-        WHEN {found} RLIKE '^[0-9a-f]{{32,64}}$' THEN 'key' ELSE 'number' END"""
+        WHEN {found} RLIKE '^[0-9A-Fa-f]{{32,64}}$' THEN 'key' ELSE 'number' END"""
 
 
 _BODY = """CASE f.kind WHEN 'phone' THEN regexp_replace(regexp_replace(f.found, '^[+][0-9]{1,3}(?=[ (-])|^[+][0-9]', ''), '[^0-9]', '')
@@ -107,9 +107,10 @@ _LAYOUT = """aggregate(split(substr(f.found, f.skipped + 1), ''), named_struct('
 
 
 def _written(key: str) -> str:
+    new_key = f"sha2(concat({key}, ':key:', lower(f.found)), 256)"
     return f"""CASE f.kind
         WHEN 'mail' THEN concat('user-', substr(sha2(concat({key}, ':mail:', lower(f.found)), 256), 1, 12), regexp_extract(f.found, '@.*', 0))
-        WHEN 'key' THEN left(sha2(concat({key}, ':key:', f.found), 256), length(f.found))
+        WHEN 'key' THEN left(if(f.found = lower(f.found), {new_key}, upper({new_key})), length(f.found))
         WHEN 'address' THEN concat_ws('.', f.new.a div 256, f.new.a % 256, f.new.b div 256, f.new.b % 256)
         ELSE coalesce({_LAYOUT}, f.found) END"""
 

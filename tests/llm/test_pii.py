@@ -33,7 +33,9 @@ FORMATS = {
     "dotted": ([f"{date(1999, 12, 1) + timedelta(i):%d.%m.%Y}" for i in range(300)], r"\d\d\.\d\d\.\d{4}"),
     "address": ([f"10.0.{i % 256}.{i}" for i in range(256)], r"\d+\.\d+\.\d+\.\d+"),
     "mail": ([f"jo.{i}@mail.example.com" for i in range(300)], r"user-[0-9a-f]{12}@mail\.example\.com"),
+    "accented mail": ([f"zoë.{i}@mail.example.com" for i in range(300)], r"user-[0-9a-f]{12}@mail\.example\.com"),
     "key": ([f"{i:040x}"[::-1] for i in range(300)], r"[0-9a-f]{40}"),
+    "capital key": ([f"{i:039X}"[::-1] + "A" for i in range(300)], r"[0-9A-F]{40}"),
 }
 
 
