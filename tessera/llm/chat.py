@@ -7,7 +7,7 @@ number of tokens that will stand in the placeholder's place. A turn is written a
 
 Control strings inside texts are escaped reversibly: backslashes are doubled, and ``<|``, ``<s>``,
 ``</s>``, ``[INST]`` and ``[/INST]`` get a backslash after their first character, so that no text can
-pose as a turn. ``unescape`` takes both back, and ``read_turns`` reads the turns from the formatted text.
+pose as a turn; so does the start of one at the end of a part. ``unescape`` takes both back, and ``read_turns`` reads the turns from the formatted text.
 
 Lengths and offsets count code points. Turns are formatted where they lie; one shuffle by conversation
 then numbers and joins them. Defined results: null texts, roles and parts are empty, a part of an unknown
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 PARTS = "array<struct<kind:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>>"
 PATCH, SOUND_RATE, PAGE_TOKENS = 28, 25, 256
-_CONTROL = r"(<(?=\||/?s>)|\[(?=/?INST\]))"
+# A control string, or the start of one at the end of a part, which the next part could complete.
+_CONTROL = r"(<(?=\||/?s>|/?s?\z)|\[(?=/?INST\]|/?(?:I|IN|INS|INST)?\z))"
 
 
 def escape(text: Column) -> Column:

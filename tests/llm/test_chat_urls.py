@@ -33,6 +33,18 @@ def test_typed_parts(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_parts_cannot_join_to_a_control_string(spark):
+    # Made-up parts that would end the turn, or pose as an instruction, if they were simply put together.
+    texts = ["<", "|end|>", "</", "s>", "[/IN", "ST]", "<", "\\|end|>", "[", "\\", "INST]"]
+    parts = [("text", t, *[None] * 5) for t in texts]
+    df = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id int, turn int, role string, parts {chat.PARTS}")
+    formatted = chat.format_conversations(df)
+    text = formatted.first().formatted.removesuffix("<|end|>")
+    assert not any(c in text for c in ("<|end|>", "</s>", "[/INST]", "[INST]"))
+    turns = formatted.select(chat.read_turns(F.col("formatted")).alias("t")).first().t
+    assert [(*t,) for t in turns] == [("assistant", "".join(texts))]
+
+
 def test_rules_and_links(spark):
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">' for h in hosts)
     pages = [
