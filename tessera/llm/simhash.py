@@ -227,6 +227,14 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def print_groups(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """``component`` of each distinct fingerprint ``fp``; those of a component are linked by a chain."""
+    links = near_links(prints, max_bits)
+    linked = links.select(F.col("src").alias("node_id")).union(links.select("dst")).distinct()
+    groups = connected_components(linked, links).withColumnRenamed("node_id", "fp")
+    return prints.join(groups, "fp", "left").select("fp", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -236,22 +244,28 @@ def near_duplicates(
     texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     docs = fingerprints(texts, shingle_words=shingle_words).select("doc_id", F.col("fingerprint").alias("fp")).checkpoint()
     smallest = docs.groupBy("fp").agg(F.min("doc_id").alias("smallest")).checkpoint()
-    links = near_links(smallest.select("fp"), max_bits)
-    linked = links.select(F.col("src").alias("node_id")).union(links.select("dst")).distinct()
-    groups = connected_components(linked, links).withColumnRenamed("node_id", "fp")
-    named = smallest.join(groups, "fp", "left").select(
-        "fp", "smallest", F.coalesce("component", "fp").alias("component")
-    )
+    named = smallest.join(print_groups(smallest.select("fp"), max_bits), "fp")
     names = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     by_print = named.join(names, "component").select("fp", "component_id")
     return docs.join(by_print, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = near_duplicates(df, id_col, **settings)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return df.join(kept, F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates([id_col])
+def keep_one_per_group(
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest id stays, null ids last.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, all stay."""
+    checkpoint_root(df.sparkSession)
+    named = df.withColumn("__digest", F.sha2(text_col, 256))
+    texts = named.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), "__digest")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__digest")
+    prints = fingerprints(texts, shingle_words=shingle_words).select(row.alias("row"), F.col("fingerprint").alias("fp"))
+    first = prints.groupBy("fp").agg(F.min("row").alias("row")).checkpoint()
+    kept = first.join(print_groups(first.select("fp"), max_bits), "fp").groupBy("component").agg(F.min("row").alias("row"))
+    kept = kept.select(F.col("row.doc_id").alias("__id"), F.col("row.__digest").alias("__kept"))
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & F.col("__digest").eqNullSafe(F.col("__kept"))
+    return named.join(kept, same, "left_semi").dropDuplicates([id_col, "__digest"]).drop("__digest")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,6 +68,7 @@ def test_documents(spark):
     base = " ".join(f"word{i}" for i in range(400))
     texts = TEXTS + [base, base.upper(), base + " end", base.replace("word7 ", "other "), base[:900], base]
     rows = [(100 - i, t, "x") for i, t in enumerate(texts)] + [(100, None, None), (None, "only here", None)]
+    rows += [(None, "no id either", None), (100, "another text under a used id", None), (None, base, None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint string")
     found = simhash.near_duplicates(df).collect()
     assert len(found) == len(rows)
@@ -77,5 +78,5 @@ def test_documents(spark):
     expected = sorted((str(r[0]), p, str(ids[g])) for r, p, g in zip(rows, prints, group))
     assert sorted((str(r.doc_id), r.fingerprint % 2**64, str(r.component_id)) for r in found) == expected
     kept = simhash.keep_one_per_group(df).collect()
-    assert sorted(str(r.doc_id) for r in kept) == sorted({str(i) for i in ids.values()})
+    assert sorted(str(r.doc_id) for r in kept) == sorted(str(i) for i in ids.values())
     assert simhash.near_duplicates(df.limit(0)).count() == 0
