@@ -23,8 +23,9 @@ from tessera.session import checkpoint_root
 from tessera.sources import tables
 
 INT_MAX = 2**31 - 1  # ALS ids are 32-bit; wider ids are renumbered densely
-# Item factors shipped to every scoring task at once: larger catalogues are scored block by block.
-MAX_BROADCAST_ITEMS = 1_000_000
+# Scoring meets users and items in blocks of about these sizes.
+BLOCK_ITEMS = 50_000
+BLOCK_USERS = 10_000
 # Scores held at once by one scoring task (users in a chunk times items): about 160 MB of doubles.
 SCORE_CELLS = 20_000_000
 
@@ -168,46 +169,34 @@ def holdout_rating_predictions_job(spark: SparkSession, tables_dir: str) -> Data
     return holdout_rating_predictions(tables.ratings(spark, tables_dir))
 
 
-def _score_block(users_in: DataFrame, block: pd.DataFrame, k: int, score_cells: int) -> DataFrame:
-    """Each user's ``k`` best unrated items within one block of item factors, as
-    ``(user_id, item_id, raw, b_user)`` where ``raw`` is the item bias plus the factor product."""
-    spark = users_in.sparkSession
-    block = block.sort_values("item_id", kind="stable")
-    item_ids = block["item_id"].to_numpy(dtype=np.int64)
-    factors = np.stack(block["features"].to_numpy()).astype(np.float64) if len(block) else np.zeros((0, 1))
-    bias = block["b_item"].to_numpy(dtype=np.float64)
-    shared = spark.sparkContext.broadcast((item_ids, factors, bias))
-
-    def score(batches):
-        ids, vecs, b_item = shared.value  # ids are sorted, so rated items are found by bisection
-        kk = min(k, len(ids))
-        # Users per scoring chunk, so that one score matrix stays near score_cells numbers.
-        chunk = max(1, score_cells // max(1, len(ids)))
-        for pdf in batches:
-            for lo in range(0, len(pdf), chunk):
-                part = pdf.iloc[lo : lo + chunk]
-                if part.empty or kk == 0:
-                    continue
-                u = np.stack(part["features"].to_numpy()).astype(np.float64)
-                scores = u @ vecs.T + b_item[None, :]
-                for row, seen in enumerate(part["rated"]):
-                    if seen is not None and len(seen):
-                        wanted = np.asarray(seen, dtype=np.int64)
-                        cols = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
-                        scores[row, cols[ids[cols] == wanted]] = -np.inf
-                # Linear-time selection of each row's k best, then a sort of those k only.
-                cand = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-                order = np.argsort(-np.take_along_axis(scores, cand, axis=1), axis=1, kind="stable")
-                top = np.take_along_axis(cand, order, axis=1)
-                best = np.take_along_axis(scores, top, axis=1)
-                keep = np.isfinite(best)
-                users = np.repeat(part["user_id"].to_numpy(dtype=np.int64), kk).reshape(-1, kk)
-                b_user = np.repeat(part["b_user"].to_numpy(dtype=np.float64), kk).reshape(-1, kk)
-                yield pd.DataFrame(
-                    {"user_id": users[keep], "item_id": ids[top][keep], "raw": best[keep], "b_user": b_user[keep]}
-                )
-
-    return users_in.mapInPandas(score, "user_id bigint, item_id bigint, raw double, b_user double")
+def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, score_cells: int) -> pd.DataFrame:
+    """Each user's ``k`` best unrated items of one block of items, as ``(user_id, item_id, raw, b_user)``
+    where ``raw`` is the item bias plus the factor product."""
+    if users.empty or items.empty:
+        return pd.DataFrame({"user_id": [], "item_id": [], "raw": [], "b_user": []})
+    block = pd.DataFrame(list(items["rows"].iloc[0])).sort_values("item_id")
+    ids = block["item_id"].to_numpy(dtype=np.int64)  # sorted, so rated items are found by bisection
+    factors, b_item = np.stack(block["features"].to_numpy()).astype(np.float64), block["b_item"].to_numpy(dtype=np.float64)
+    k, found = min(k, len(ids)), []
+    # Users per scoring chunk, so that one score matrix stays near score_cells numbers.
+    chunk = max(1, score_cells // len(ids))
+    for lo in range(0, len(users), chunk):
+        part = users.iloc[lo : lo + chunk]
+        scores = np.stack(part["features"].to_numpy()).astype(np.float64) @ factors.T + b_item
+        for row, seen in enumerate(part["rated"]):
+            if seen is not None and len(seen):
+                wanted = np.asarray(seen, dtype=np.int64)
+                cols = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+                scores[row, cols[ids[cols] == wanted]] = -np.inf
+        top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        best = np.take_along_axis(scores, top, axis=1)
+        keep = np.isfinite(best)
+        owner = np.nonzero(keep)[0]
+        found.append(pd.DataFrame({
+            "user_id": part["user_id"].to_numpy()[owner], "item_id": ids[top[keep]], "raw": best[keep],
+            "b_user": part["b_user"].to_numpy()[owner],
+        }))
+    return pd.concat(found)
 
 
 def _factor_ids(factors: DataFrame, index: DataFrame | None, col: str) -> DataFrame:
@@ -222,31 +211,32 @@ def top_items_per_user(
     ratings: DataFrame,
     k: int = 10,
     score_cells: int = SCORE_CELLS,
-    block_items: int = MAX_BROADCAST_ITEMS,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """The ``k`` best-scored items each user has no rating row for, ranked 1..k.
 
-    Users are scored in Arrow batches against the item factors, which are broadcast once their
-    count is checked. A catalogue larger than ``block_items`` is cut into hash blocks that are
-    broadcast one at a time; each user's best ``k`` of every block are then merged by a window.
-    Each user's rated items (at most the catalogue) are masked before ranking."""
+    Items and users are dealt into blocks by hash. Every block of users meets every block of items in a
+    task of its own, where the items that a user has rated are masked; each user's best ``k`` of every
+    block are then merged by a window. Only the numbers of users and items reach the driver."""
     items = _factor_ids(model.factors.itemFactors, model.item_index, "item_id").join(model.item_bias, "item_id")
-    n_items = items.count()
     users = _factor_ids(model.factors.userFactors, model.user_index, "user_id").join(model.user_bias, "user_id")
-    rated = ratings.select("user_id", "item_id").distinct().groupBy("user_id").agg(
-        F.collect_list("item_id").alias("rated")
+    item_blocks = -(-model.factors.itemFactors.count() // block_items) or 1
+    lanes = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    user_blocks = max(lanes, -(-model.factors.userFactors.count() // BLOCK_USERS))
+    item_block = F.pmod(F.xxhash64("item_id"), F.lit(item_blocks)).cast("int").alias("item_block")
+    user_block = F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int").alias("user_block")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    packed = items.groupBy(item_block).agg(F.collect_list(F.struct("item_id", "features", "b_item")).alias("rows"))
+    packed = packed.select("item_block", every(user_blocks).alias("user_block"), "rows")
+    rated = ratings.select("user_id", "item_id", item_block).distinct()
+    rated = rated.groupBy("user_id", "item_block").agg(F.collect_list("item_id").alias("rated"))
+    asked = users.select("user_id", "features", "b_user", user_block, every(item_blocks).alias("item_block"))
+    asked = asked.join(rated, ["user_id", "item_block"], "left")
+    keys = ["user_block", "item_block"]
+    scored = asked.groupBy(*keys).cogroup(packed.groupBy(*keys)).applyInPandas(
+        lambda some, block: _score_block(some, block, k, score_cells), "user_id bigint, item_id bigint, raw double, b_user double"
     )
-    users_in = users.join(rated, "user_id", "left")
-    if n_items <= block_items:
-        scored = _score_block(users_in, items.toPandas(), k, score_cells)
-    else:
-        # Hash blocks of about half the limit, so that no block exceeds it.
-        n_blocks = -(-2 * n_items // block_items)
-        blocked = items.withColumn("__blk", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
-        scored = None
-        for b in range(n_blocks):
-            part = _score_block(users_in, blocked.where(F.col("__blk") == b).drop("__blk").toPandas(), k, score_cells)
-            scored = part if scored is None else scored.unionByName(part)
     ranked = top_k_per_group(scored, ["user_id"], [F.desc("raw"), F.asc("item_id")], k)
     predicted = F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.lit(model.mu) + F.col("b_user") + F.col("raw")))
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", predicted.alias("predicted"))
