@@ -61,3 +61,22 @@ def test_rules_and_links(spark):
         assert (found[page].rule, found[page].verdict) == (rule, verdict), found[page]
     assert (found[1].host, found[1].path, found[11].path, found[8].host) == ("a.net", "/x", "", "")
     assert urls.judge(df.limit(0)).count() == 0
+
+
+def test_a_few_blocked_pages_do_not_block_a_host(spark):
+    # Two of ten pages of one host are blocked, and eight of ten of a host that isn't next to it.
+    pages = [(i, f"http://{host}/{'de' if i < blocked else 'en'}/") for i in range(10) for host, blocked in (("example.com", 2), ("b.sub.example.com", 8))]
+    pages += [(20, "http://bad.co.uk/x/1"), (21, "http://shop.co.uk/"), (22, "http://10.0.0.1/x/"), (23, "http://11.0.0.1/")]
+    rules = [("example.com/de/", "block"), ("bad.co.uk/", "block"), ("10.0.0.1/", "block")]
+    df = spark.createDataFrame(pages, "page_id int, url string").selectExpr("*", "'' AS html")
+    found = {(r.host, r.verdict) for r in urls.judge(df, rules).where("rule IS NULL").collect()}
+    assert found == {("example.com", "allow"), ("b.sub.example.com", "block"), ("shop.co.uk", "allow"), ("11.0.0.1", "allow")}
+
+
+def test_links_within_sites(spark):
+    above = {
+        "www.shop.co.uk": "shop.co.uk", "shop.co.uk": None, "shop.co.uk:80": None, "a.example.com": "example.com", "example.com": None,
+        "me.github.io": None, "a.b.ck": None, "x.a.b.ck": "a.b.ck", "x.www.ck": "www.ck", "a.xn--55qx5d.cn": None, "a.公司.cn": None, "10.0.0.1": None,
+    }
+    hosts = spark.createDataFrame([(h,) for h in above], "host string")
+    assert {r.src: r.dst for r in urls.site_links(hosts).collect()} == {h: a for h, a in above.items() if a}
