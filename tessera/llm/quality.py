@@ -25,6 +25,7 @@ from tessera.sources.tables import load_table
 TRAIN_ROWS = 10_000
 FEATURES = 1024
 _STEP = 1 << 20
+_WINDOW = 1000
 GOOD, BAD, ABSTAIN = 0, 1, 2
 
 _UPPER, _LOWER, _DIGIT = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789"
@@ -42,6 +43,8 @@ def shape(text: str | None) -> dict[str, float]:
         return {}
     n = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     letters = n[list(_UPPER)].sum() + n[list(_LOWER)].sum() + n[128:].sum()
+    # Counted in windows, since a text has the fewer new words the longer it gets.
+    distinct = sum(len(set(words[i : i + _WINDOW])) for i in range(0, len(words), _WINDOW))
     plain = letters + n[list(_DIGIT)].sum() + n[list(b" \t\r\n.,;:'\"()-/?!@+")].sum()
     return {
         "words": len(words),
@@ -50,7 +53,7 @@ def shape(text: str | None) -> dict[str, float]:
         "letters": letters / len(data),
         "lone signs": sum(map(_SIGNS.__contains__, words)) / len(words),
         "repeats": sum(map(eq, words, words[1:])) / len(words),
-        "variety": len(set(words[:1000])) / min(1000, len(words)),
+        "variety": distinct / len(words),
         "stops": n[list(b".!?")].sum() / len(words),
         "length": (len(data) - n[list(b" \t\r\n")].sum()) / len(words),
     }

@@ -27,6 +27,12 @@ def test_long_texts_are_judged_whole(monkeypatch):
     assert np.allclose(quality.features(text), whole)
 
 
+def test_variety_is_taken_from_the_whole_text():
+    # A made-up text that starts with ever new words and then repeats one sentence.
+    text = " ".join(f"word{i}" for i in range(1000)) + " the same few words come again" * 3000
+    assert quality.shape(text)["variety"] < 0.1
+
+
 def test_held_out_labels(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     judged = quality.quality_job(spark, tables)
