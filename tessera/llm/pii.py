@@ -11,12 +11,16 @@ returned as it is.
 |---|---|---|
 | card and account numbers, 13 to 19 digits | length, separators, (in)valid check digit | the other digits |
 | telephone numbers with country code | country code, layout | the other digits |
+| telephone numbers without it: 3-3-4 digits, or an area code in brackets or with a leading 0 | layout | all digits |
 | social security numbers, 3-2-4 digits | layout | all digits |
 | IPv4 addresses | being an address | all octets |
-| dates from 1800 to 2199, year first or last | layout, being a date | the day |
+| dates from 1800 to 2199, year first or last | layout, being a date, day up to 12 or above | the day |
 | mail addresses | domain | mailbox |
 | keys of 32 to 64 hexadecimal digits | length, capitals | all digits |
 
+With the year last, the day is read first, or second where only that gives a date. Days above 12 stay above
+12, so a pseudonym is read in the same order as its date.
+
 Defined results: a null text stays null with no findings, invalid dates and addresses stay as they are,
 repeated rows get the same pseudonyms, existing columns with the names of result columns are replaced.
 """
@@ -38,12 +42,16 @@ PATTERNS = {
     "security": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "key": r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
     "number": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
+    # After the longer numbers, which can start alike.
+    "national phone": r"""(?:\(?[0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}(?<gap>[ .-])[0-9]{3}\k<gap>[0-9]{4}
+        |(?:\(?0[1-9][0-9]{0,3}\)[ ]?|0[1-9][0-9]{1,3}[ /-])[0-9]{3,4}[ -]?[0-9]{3,4}
+        |0[1-9](?<pair>[ .-])[0-9]{2}(?:\k<pair>[0-9]{2}){3})(?![0-9])""".replace("\n        ", ""),
 }
 # Findings start where no letter or digit stands before, and hold a digit or an @.
 ANY = f"(?<![A-Za-z0-9])(?:{'|'.join(PATTERNS.values())})"
 SOME = "[0-9@]"
-# 400 years have 189 * 773 days, so a day is a pair of numbers below these.
-_DAY_PARTS = (189, 773)
+# 400 years have 240 * 240 days up to the 12th of a month and 9 * 9833 later ones, so a day is a pair of numbers below these.
+_EARLY, _LATE = (240, 240), (9, 9833)
 
 
 def _kind(found: str) -> str:
@@ -51,16 +59,19 @@ def _kind(found: str) -> str:
     return f"""CASE WHEN contains({found}, '@') THEN 'mail' WHEN startswith({found}, '+') THEN 'phone'
         WHEN {found} RLIKE '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' THEN 'address'
         WHEN {found} RLIKE '^[0-9]{{4}}[-/.][0-9]{{2}}[-/.][0-9]{{2}}$' THEN 'year first'
+        WHEN {found} RLIKE '^[0-9]{{2}}[-/.](1[3-9]|[23][0-9])[-/.][0-9]{{4}}$' THEN 'year last, month first'
         WHEN {found} RLIKE '^[0-9]{{2}}[-/.][0-9]{{2}}[-/.][0-9]{{4}}$' THEN 'year last'
         WHEN {found} RLIKE '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' THEN 'security'
-        WHEN {found} RLIKE '^[0-9A-Fa-f]{{32,64}}$' THEN 'key' ELSE 'number' END"""
+        WHEN {found} RLIKE '^[0-9A-Fa-f]{{32,64}}$' THEN 'key'
+        WHEN length(regexp_replace({found}, '[^0-9]', '')) < 13 THEN 'national phone' ELSE 'number' END"""
 
 
 _BODY = """CASE f.kind WHEN 'phone' THEN regexp_replace(regexp_replace(f.found, '^[+][0-9]{1,3}(?=[ (-])|^[+][0-9]', ''), '[^0-9]', '')
     WHEN 'number' THEN left(regexp_replace(f.found, '[^0-9]', ''), length(regexp_replace(f.found, '[^0-9]', '')) - 1)
-    WHEN 'security' THEN regexp_replace(f.found, '[^0-9]', '')
-    WHEN 'year first' THEN CAST(datediff(try_to_date(regexp_replace(f.found, '[/.]', '-'), 'yyyy-MM-dd'), DATE'1800-01-01') AS STRING)
-    WHEN 'year last' THEN CAST(datediff(try_to_date(regexp_replace(f.found, '[/.]', '-'), 'dd-MM-yyyy'), DATE'1800-01-01') AS STRING) END"""
+    WHEN 'security' THEN regexp_replace(f.found, '[^0-9]', '') WHEN 'national phone' THEN regexp_replace(f.found, '[^0-9]', '')
+    WHEN 'year first' THEN CAST(try_to_date(regexp_replace(f.found, '[/.]', '-'), 'yyyy-MM-dd') AS STRING)
+    WHEN 'year last' THEN CAST(try_to_date(regexp_replace(f.found, '[/.]', '-'), 'dd-MM-yyyy') AS STRING)
+    WHEN 'year last, month first' THEN CAST(try_to_date(regexp_replace(f.found, '[/.]', '-'), 'MM-dd-yyyy') AS STRING) END"""
 
 
 def _power(digits: str) -> str:
@@ -72,12 +83,14 @@ def _halves() -> str:
     octet = lambda i: f"CAST(split_part(f.found, '.', {i}) AS BIGINT)"
     low = "length(f.body) - length(f.body) div 2"
     struct = "named_struct('a', CAST({} AS BIGINT), 'b', CAST({} AS BIGINT), 'ma', CAST({} AS BIGINT), 'mb', CAST({} AS BIGINT))"
-    day = struct.format(f"f.body div {_DAY_PARTS[1]}", f"CAST(f.body AS BIGINT) % {_DAY_PARTS[1]}", *_DAY_PARTS)
-    day = day.replace("f.body div", "CAST(f.body AS BIGINT) div")
+    day = "CAST(f.body AS DATE)"
+    month = f"((year({day}) - 1800) * 12 + month({day}) - 1)"
+    early, late = f"({month} * 12 + day({day}) - 1)", f"(datediff({day}, DATE'1800-01-01') - ({month} + 1) * 12)"
+    early, late = (struct.format(f"{n} div {parts[1]}", f"{n} % {parts[1]}", *parts) for n, parts in ((early, _EARLY), (late, _LATE)))
     address = struct.format(f"{octet(1)} * 256 + {octet(2)}", f"{octet(3)} * 256 + {octet(4)}", 65536, 65536)
     digits = struct.format("left(f.body, length(f.body) div 2)", f"right(f.body, {low})", _power("length(f.body) div 2"), _power(f"({low})"))
     return f"""CASE WHEN f.kind = 'address' THEN {address} WHEN f.body IS NULL THEN NULL
-        WHEN f.kind IN ('year first', 'year last') THEN {day} ELSE {digits} END"""
+        WHEN f.kind LIKE 'year%' THEN if(day({day}) <= 12, {early}, {late}) ELSE {digits} END"""
 
 
 def _permuted(key: str) -> str:
@@ -94,9 +107,17 @@ def _check_digit(digits: str) -> str:
 
 _DIGITS = """concat(lpad(CAST(f.new.a AS STRING), length(f.body) div 2, '0'),
     lpad(CAST(f.new.b AS STRING), length(f.body) - length(f.body) div 2, '0'))"""
-_DAY = f"date_add(DATE'1800-01-01', CAST(f.new.a * {_DAY_PARTS[1]} + f.new.b AS INT))"
+_NTH = "CAST(f.new.a * f.new.mb + f.new.b AS INT)"
+_FIRST = "add_months(DATE'1800-01-01', {})"
+# The month of a late day is next to where it would be if all months were equally long.
+_GUESS = f"CAST({_NTH} * 4800L div {_LATE[0] * _LATE[1]} AS INT)"
+_MONTH = f"""array_max(filter(sequence({_GUESS} - 1, {_GUESS} + 1),
+    m -> datediff({_FIRST.format('m')}, DATE'1800-01-01') - m * 12 <= {_NTH}))"""
+_DAY = f"""if(f.new.ma = {_EARLY[0]}, date_add({_FIRST.format(f'CAST({_NTH} div 12 AS INT)')}, {_NTH} % 12),
+    date_add(DATE'1800-01-01', {_NTH} + ({_MONTH} + 1) * 12))"""
 # A number keeps the difference between its last digit and the one that would make it valid.
 _OUT = f"""CASE f.kind WHEN 'year first' THEN date_format({_DAY}, 'yyyyMMdd') WHEN 'year last' THEN date_format({_DAY}, 'ddMMyyyy')
+    WHEN 'year last, month first' THEN date_format({_DAY}, 'MMddyyyy')
     WHEN 'number' THEN concat(f.digits, pmod({_check_digit('f.digits')} + CAST(right(f.found, 1) AS INT) - {_check_digit('f.body')}, 10))
     ELSE f.digits END"""
 _SKIPPED = "CASE f.kind WHEN 'phone' THEN length(regexp_extract(f.found, '^([+][0-9]{1,3}(?=[ (-])|[+][0-9])', 1)) ELSE 0 END"
@@ -116,12 +137,12 @@ def _written(key: str) -> str:
 
 
 def pseudonymise(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``df`` with pseudonyms in ``text_col``, and ``n_replaced``, the number of findings."""
+    """``df`` with pseudonyms in ``text_col``, and ``n_replaced``, the number of values replaced."""
     secret = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
     add = lambda value, name, have: f"transform(__pii, f -> named_struct({', '.join(f'{chr(39)}{h}{chr(39)}, f.{h}' for h in have)}, '{name}', {value}))"
     steps = [
         (_kind("f.found"), "kind", ["found"]),
-        ("CASE WHEN f.kind LIKE 'year%' THEN 'date' ELSE f.kind END", "class", ["found", "kind"]),
+        ("CASE WHEN f.kind LIKE 'year%' THEN 'date' WHEN f.kind LIKE '%phone' THEN 'phone' ELSE f.kind END", "class", ["found", "kind"]),
         (_BODY, "body", ["found", "kind", "class"]),
         (_halves(), "half", ["found", "kind", "class", "body"]),
         (_permuted(secret), "new", ["found", "kind", "body", "class", "half"]),
@@ -134,12 +155,13 @@ def pseudonymise(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     out = df.withColumn("__pii", F.transform(found, lambda f: F.struct(f.alias("found"))))
     for value, name, have in steps:
         out = out.withColumn("__pii", F.expr(add(value, name, have)))
-    out = out.withColumn("__pii", F.expr(f"transform(__pii, f -> {_written(secret)})"))
+    replaced = F.expr("array_size(filter(__pii, f -> f.kind NOT LIKE 'year%' OR f.out IS NOT NULL))")
+    out = out.withColumns({"__replaced": replaced, "__pii": F.expr(f"transform(__pii, f -> {_written(secret)})")})
     between = F.split(text, ANY, -1)
     woven = F.array_join(F.flatten(F.zip_with(between, "__pii", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return out.withColumns({
-        text_col: F.when(F.col("__pii").isNull(), text).otherwise(woven), "n_replaced": F.coalesce(F.array_size("__pii"), F.lit(0)),
-    }).drop("__pii")
+        text_col: F.when(F.col("__pii").isNull(), text).otherwise(woven), "n_replaced": F.coalesce("__replaced", F.lit(0)),
+    }).drop("__pii", "__replaced")
 
 
 def pseudonyms_job(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:

@@ -31,6 +31,11 @@ FORMATS = {
     "security": ([f"123-45-{i:04d}" for i in range(300)], r"\d{3}-\d\d-\d{4}"),
     "iso": ([str(date(1999, 12, 1) + timedelta(i)) for i in range(300)], r"\d{4}-\d\d-\d\d"),
     "dotted": ([f"{date(1999, 12, 1) + timedelta(i):%d.%m.%Y}" for i in range(300)], r"\d\d\.\d\d\.\d{4}"),
+    "month first": ([f"{date(1999, 12, 1) + timedelta(i):%m/%d/%Y}" for i in range(600) if (date(1999, 12, 1) + timedelta(i)).day > 12], r"\d\d/(1[3-9]|[23]\d)/\d{4}"),
+    "area code": ([f"({i:03d}) 123-4567" for i in range(300)], r"\(\d{3}\) \d{3}-\d{4}"),
+    "three groups": ([f"555.123.{i:04d}" for i in range(300)], r"\d{3}\.\d{3}\.\d{4}"),
+    "leading 0": ([f"0171/123 {i:04d}" for i in range(300)], r"\d{4}/\d{3} \d{4}"),
+    "pairs": ([f"01 23 45 {i // 100:02d} {i % 100:02d}" for i in range(300)], r"\d\d( \d\d){4}"),
     "address": ([f"10.0.{i % 256}.{i}" for i in range(256)], r"\d+\.\d+\.\d+\.\d+"),
     "mail": ([f"jo.{i}@mail.example.com" for i in range(300)], r"user-[0-9a-f]{12}@mail\.example\.com"),
     "accented mail": ([f"zoë.{i}@mail.example.com" for i in range(300)], r"user-[0-9a-f]{12}@mail\.example\.com"),
@@ -62,6 +67,22 @@ def test_equal_values_stay_linked(renamed):
     assert b.split()[-1] == f"{day[3]}-{day[2]}-{day[1]}"
 
 
+def test_other_ways_of_writing(renamed):
+    days = [date(1800, 1, 1) + timedelta(i) for i in range(0, 146097, 29)] + [date(2199, 12, 31)]
+    iso, last = renamed([str(d) for d in days]), renamed([f"{d:%m/%d/%Y}" if d.day > 12 else f"{d:%d/%m/%Y}" for d in days])
+    new = [date.fromisoformat(d) for d in iso]
+    assert len({*new}) == len({*last}) == len(days)
+    assert [f"{d:%m/%d/%Y}" if d.day > 12 else f"{d:%d/%m/%Y}" for d in new] == last
+    a, b = renamed(["Call(555) 123-4567.", "+1 555 123 4567"])
+    assert a != "Call(555) 123-4567." and re.sub(r"\D", "", a) == re.sub(r"\D", "", b)[1:]
+
+
+def test_only_replaced_values_count(spark):
+    df = spark.createDataFrame([("12/31/1980, 30.02.2001, (555) 123-4567, Phys. 12 (1999) 123-1304",)], "text string")
+    row = pii.pseudonymise(df, "k").first()
+    assert row.n_replaced == 2 and row.text.endswith("Phys. 12 (1999) 123-1304") and "30.02.2001" in row.text
+
+
 def test_the_rest_stays(spark):
     clean = [None, "", "No data, 12 eggs, v2.0.4.", "2001-02-30 and 999.1.2.3 and 1.2.3.4.5", "x" * 100_000, "$1 \\ {0} 'é'", "1234567890"]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(clean)], "doc_id int, text string, N_REPLACED string")
