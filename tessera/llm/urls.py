@@ -26,8 +26,8 @@ from tessera.session import checkpoint_root
 from tessera.sources.tables import load_table
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-ROUNDS = 10
 DAMPING = 0.85
+TOLERANCE = 1e-4
 LEAST_DISTRUST = 0.3
 _BROADCAST_HOSTS = 100_000
 _LINK = r"""(?i)(?:href|src)\s{0,9}=\s{0,9}["']?[a-z][a-z0-9+.-]{0,20}://([^/?#"'\s>]+)"""
@@ -87,23 +87,27 @@ def host_links(pages: DataFrame, html_col: str) -> DataFrame:
     return both.where("src <> dst AND src <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of ``seeds`` (``kind``, ``host``, ``seed``): ``kind``, ``host`` and ``rank``.
 
     Kind ``trust`` follows the links, kinds ``distrust`` and ``most`` go against them.
+    Rounds end when no rank grows by more than ``tolerance`` of itself, so every host that links lead to is reached.
     """
     ways = links.select(F.lit("trust").alias("kind"), "src", "dst", "n")
     for kind in ("distrust", "most"):
         ways = ways.union(links.select(F.lit(kind), F.col("dst"), F.col("src"), "n"))
     leaving = ways.groupBy("kind", "src").agg(F.sum("n").alias("all"))
     ways = ways.join(leaving, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("all")).alias("share")).checkpoint()
-    ranks = seeds.select("kind", "host", F.col("seed").alias("rank"))
-    base = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
-    for _ in range(rounds):
+    # Ranks start at what each host has of its own and only grow from there.
+    base = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"), F.lit(0.0).alias("before"))
+    ranks, settled = base, False
+    while not settled:
         moved = ways.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"])
-        moved = moved.select("kind", F.col("dst").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"))
-        ranks = base.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank")).checkpoint()
-    return ranks
+        moved = moved.select("kind", F.col("dst").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"), F.lit(0.0))
+        last = ranks.select("kind", "host", F.lit(0.0), "rank")
+        ranks = base.union(moved).union(last).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")).checkpoint()
+        settled = ranks.where(F.col("rank") > (1 + tolerance) * F.col("before")).isEmpty()
+    return ranks.drop("before")
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -80,3 +80,13 @@ def test_links_within_sites(spark):
     }
     hosts = spark.createDataFrame([(h,) for h in above], "host string")
     assert {r.src: r.dst for r in urls.site_links(hosts).collect()} == {h: a for h, a in above.items() if a}
+
+
+def test_evidence_reaches_distant_hosts(spark):
+    # Each host links to the next one, and the last one to a blocked host.
+    pages = [(i, f"http://h{i}.info/", f'<a href="http://h{i + 1}.info/">') for i in range(15)]
+    links = urls.host_links(spark.createDataFrame(pages, "page_id int, url string, html string").withColumn("host", urls.host_and_path(F.col("url"))[0]), "html")
+    seeds = spark.createDataFrame([("distrust", "h15.info", 1.0)], "kind string, host string, seed double")
+    ranks = {r.host: r["rank"] for r in urls.spread(links, seeds).collect()}
+    assert len(ranks) == 16
+    assert all(abs(ranks[f"h{15 - i}.info"] / (0.15 * 0.85**i) - 1) < 1e-6 for i in range(16))
