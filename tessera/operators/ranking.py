@@ -1,20 +1,22 @@
 """Ordering operators: top-k, top-k per group, and positions in a total order.
 
-``ordered_position`` numbers rows 1..n by an order column without an unpartitioned window:
-rows are cut into range buckets whose bounds come from one approximate-quantile pass, numbered
-inside each bucket, and shifted by the row count of all earlier buckets. With a ``within`` key
-the same buckets also split a hot key, so no task ever holds more than about one bucket.
+``ordered_position`` numbers rows 1..n by a parallel range sort: each row's place in its partition
+plus the number of rows before that partition. With a ``within`` key the sort runs by key first, and
+a key that spans several partitions is numbered on from one to the next, so a hot key is split too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__bucket"
+from tessera.session import checkpoint_root
+
+# Where a sorted row stands: its partition in the upper bits, its place in there in the lower 33.
+_AT, _PART = "__at", "__part"
+_PLACE_BITS = 33
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -30,74 +32,43 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def _bucket_bounds(df: DataFrame, order_col: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 4 * buckets)
-    row = df.agg(F.percentile_approx(F.col(order_col), probs, accuracy).alias("b")).first()
-    bounds = sorted({float(b) for b in (row["b"] or []) if b is not None})
-    return bounds
-
-
-def with_range_bucket(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
-    """Adds ``__bucket``: a range bucket of ``order_col`` whose bounds are approximate quantiles."""
-    if buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0.0))
-    bounds = _bucket_bounds(df, order_col, buckets)
-    if not bounds:
-        return df.withColumn(_BUCKET, F.lit(0.0))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    tmp = "__order_d"
-    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET, handleInvalid="keep")
-    return bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double"))).drop(tmp)
+def _partition_starts(placed: DataFrame, within: Sequence[str]) -> list[tuple[int, int]]:
+    """For each partition of the sort, the rows before it; with ``within``, those of its first key.
 
-
-# Upper bound on rows per range bucket when the row count is known.
-ROWS_PER_BUCKET = 1_000_000
+    One row for each partition comes back: its size, its first and last key, and where the last begins.
+    """
+    key, place = F.struct(F.lit(0), *within), F.col(_AT).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    # The greatest key with the greatest negative place: the last key, and the place of its first row.
+    last = F.max(F.struct(key.alias("key"), (-place).alias("begins")))
+    parts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first"), last.alias("last"))
+    starts, before, key_before = [], 0, None
+    for part in sorted(parts.collect(), key=lambda r: r[_PART]):
+        before = before if part["first"] == key_before else 0
+        starts.append((part[_PART], before))
+        begins = -part["last"]["begins"]
+        before, key_before = part["n"] - begins + (0 if begins else before), part["last"]["key"]
+    return starts
 
 
 def ordered_position(
-    df: DataFrame,
-    order_col: str,
-    within: Sequence[str] = (),
-    pos_col: str = "pos",
-    buckets: int | None = None,
-    n_rows: int | None = None,
+    df: DataFrame, order: str | Column | Sequence[str | Column], within: Sequence[str] = (), pos_col: str = "pos"
 ) -> DataFrame:
-    """Adds ``pos_col``: the 1-based position of each row by ``order_col`` among the rows with
-    the same ``within`` key (among all rows when ``within`` is empty).
+    """Adds ``pos_col``: the 1-based position of each row by ``order`` among the rows with the same
+    ``within`` key (among all rows when ``within`` is empty).
 
-    ``order_col`` must be numeric and unique within a key. ``buckets`` defaults to the number of
-    partitions of ``df`` (a bucket then holds about one input split), raised so that no bucket
-    exceeds ``ROWS_PER_BUCKET`` rows when ``n_rows`` is given.
+    Rows that ``order`` leaves equal are numbered in any order.
     """
-    within = list(within)
-    if buckets is None:
-        buckets = max(1, df.rdd.getNumPartitions())
-        if n_rows:
-            buckets = max(buckets, -(-int(n_rows) // ROWS_PER_BUCKET))
-    bucketed = with_range_bucket(df, order_col, buckets)
-    keys = within + [_BUCKET]
-    numbered = bucketed.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_col)))
-    )
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    checkpoint_root(df.sparkSession)
+    within, order = list(within), [order] if isinstance(order, (str, Column)) else list(order)
+    placed = df.orderBy(*within, *order).withColumn(_AT, F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn(_PART, F.shiftright(_AT, _PLACE_BITS))
+    starts = df.sparkSession.createDataFrame(_partition_starts(placed, within), f"{_PART} bigint, __before bigint")
+    place = F.col(_AT).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)) + 1
+    before = F.col("__before")
     if within:
-        prior = Window.partitionBy(*within).orderBy(_BUCKET).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(prior), F.lit(0)))
-        offsets = offsets.drop("__n")
-        joined = numbered.join(offsets, on=keys, how="inner")
-    else:
-        # One row per bucket: the running offsets are computed on the driver from a bounded list.
-        rows = sorted(counts.collect(), key=lambda r: r[_BUCKET])
-        offs, running = [], 0
-        for r in rows:
-            offs.append((float(r[_BUCKET]), running))
-            running += int(r["__n"])
-        spark = df.sparkSession
-        off_df = spark.createDataFrame(offs, f"{_BUCKET} double, __off bigint")
-        joined = numbered.join(F.broadcast(off_df), on=_BUCKET, how="inner")
-    return joined.withColumn(pos_col, (F.col("__rn") + F.col("__off")).cast("bigint")).drop(
-        "__rn", "__off", _BUCKET
-    )
+        number = F.row_number().over(Window.partitionBy(_PART, *within).orderBy(_AT))
+        placed = placed.withColumn("__number", number)
+        # Only the first key of a partition can have begun before it.
+        place, before = F.col("__number"), F.when(place == F.col("__number"), before).otherwise(0)
+    joined = placed.join(F.broadcast(starts), _PART)
+    return joined.withColumn(pos_col, (place + before).cast("bigint")).drop(_AT, _PART, "__before", "__number")

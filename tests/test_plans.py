@@ -40,11 +40,12 @@ def test_aggregates_combine_before_the_shuffle(spark):
         assert "partial_count" in p or "partial_sum" in p
 
 
-def test_positions_never_use_an_unpartitioned_window(spark):
+def test_positions_never_gather_rows_in_one_task(spark):
     df = spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet").repartition(4)
-    p = plan(ordered_position(df, "seq"))
-    assert "SinglePartition" not in p
-    assert "Window [row_number()" in p and "__bucket" in p
+    for within in ([], ["user_id"]):
+        p = plan(ordered_position(df, "seq", within=within))
+        assert "SinglePartition" not in p
+        assert ("Window [row_number()" in p) == bool(within)
 
 
 def test_words_stay_in_the_jvm(spark):

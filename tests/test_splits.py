@@ -1,7 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from tessera.operators.ranking import ordered_position
 from tessera.plans import splits as P
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
@@ -62,15 +65,26 @@ def test_holdout_matches_sql(spark, folder, start, stop, cap, scratch_dir):
     assert_same_rows(actual, duck_rows(duck(tables_dir), P.holdout_per_user_sql(start, stop, cap)))
 
 
-def test_bucketed_ordinals_equal_a_plain_window(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    from tessera.operators.ranking import ordered_position
-    df = spark.read.parquet(f"{data_dir('odd')}/ratings.parquet")
+@pytest.mark.parametrize("partitions", [1, 3, 17])
+def test_positions_equal_a_plain_window_whatever_the_partitioning(spark, partitions):
+    # A heavy user holds half of the rows and so spans most partitions of the sort; some ids are null.
+    users = F.when(F.col("seq") % 2 == 0, 7).when(F.col("seq") % 11 > 0, F.col("user_id"))
+    df = spark.read.parquet(f"{data_dir('odd')}/ratings.parquet").withColumn("user_id", users)
     plain = df.withColumn("p", F.row_number().over(Window.partitionBy("user_id").orderBy("seq")))
     expected = sorted((r.seq, r.p) for r in plain.select("seq", "p").collect())
-    for buckets in (1, 3, 17):
-        got = sorted((r.seq, r.p) for r in ordered_position(df, "seq", within=["user_id"], pos_col="p", buckets=buckets).select("seq", "p").collect())
-        assert got == expected
-    glob = sorted((r.seq, r.p) for r in ordered_position(df, "seq", pos_col="p", buckets=11).select("seq", "p").collect())
-    assert [p for _, p in glob] == list(range(1, len(glob) + 1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ordered_position(df, "seq", within=["user_id"], pos_col="p").select("seq", "p").collect()
+        whole = ordered_position(df, F.desc("seq"), pos_col="p").select("seq", "p").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.seq, r.p) for r in got) == expected
+    assert [p for _, p in sorted(((r.seq, r.p) for r in whole), reverse=True)] == list(range(1, len(whole) + 1))
+
+
+def test_positions_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "seq bigint, user_id bigint")
+    assert ordered_position(df, "seq").collect() == ordered_position(df, "seq", within=["user_id"]).collect() == []
