@@ -11,7 +11,7 @@ tokens, or over two windows of tokens, comes out whole; bytes that are no UTF-8
 
 Defined results: a null text encodes like an empty one (no tokens) and null ids decode to an empty
 text; an existing column with the name of a result column is replaced. The tokenizer file is the
-JSON layout of the ``tokenizers`` library with a byte-level pre-tokenizer.
+JSON layout of the ``tokenizers`` library with a byte-level pre-tokenizer, its special tokens free of spaces.
 """
 
 from __future__ import annotations
@@ -31,17 +31,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.pieces import PATTERN, Memo, TokenBytes, packed_lists, tokens_of_texts
 from tessera.sources.tables import load_table
 
-# How a byte-level pre-tokenizer cuts text: contractions, words, numbers, other signs, white space.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# No piece spans the place between a visible character and a following space.
-_SAFE_CUT = re.compile(r"\S(?= \S)")
-_WINDOW_CHARS = 1 << 20
 _WINDOW_BYTES = 4096
 _SHORT_BYTES = 100
-_CACHED_CHARS = 40
-_CACHE_ENTRIES = 250_000
 _IDS_PER_STEP = 1 << 16
 
 
@@ -55,27 +49,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Recent(dict):
-    """A dictionary that holds the entries of late use and forgets the others."""
-
-    def __init__(self):
-        super().__init__()
-        self.older: dict = {}
-
-    def store(self, key, value) -> None:
-        if len(self) >= _CACHE_ENTRIES:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-
-    def recall(self, key):
-        """The value of an entry that ``get`` doesn't find any more, or None."""
-        value = self.older.get(key)
-        if value is not None:
-            self.store(key, value)
-        return value
-
-
 class MergeTable:
     """Merges, token bytes and special tokens of one tokenizer, ready for encoding and decoding."""
 
@@ -84,12 +57,15 @@ class MergeTable:
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         alphabet = byte_alphabet()
         self.size = max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])]) + 1
-        self.token_bytes: list[bytes] = [b""] * self.size
+        token_bytes = [b""] * self.size
         for text, i in vocab.items():
-            self.token_bytes[i] = bytes(alphabet[c] for c in text)
+            token_bytes[i] = bytes(alphabet[c] for c in text)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for text, i in self.special.items():
-            self.token_bytes[i] = text.encode()
+            token_bytes[i] = text.encode()
+        self.bytes, self.lengths = TokenBytes(token_bytes), np.array([*map(len, token_bytes)])
+        self.decimal = TokenBytes([b"%d," % i for i in range(self.size)])
+        self.pieces = regex.compile(PATTERN).findall
         self.special_re = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.byte_ids = [0] * 256
         for c, b in alphabet.items():
@@ -103,8 +79,7 @@ class MergeTable:
             self.merged.append(vocab[left + right])
             pairs.append((vocab[left], vocab[right]))
         self.lookahead = self._sufficient_lookahead(pairs)
-        self.cache = Recent()
-        self.pieces = Recent()
+        self.memo = Memo()
 
     def _sufficient_lookahead(self, pairs: list[tuple[int, int]]) -> int:
         """Bytes before the end of the known text whose tokens unknown text can still change.
@@ -122,7 +97,7 @@ class MergeTable:
             while edge is not None:
                 before = max(before, reach.get(edge, 0))
                 edge = left_part.get(edge)
-            reach[left] = max(reach.get(left, 0), before + len(self.token_bytes[left]))
+            reach[left] = max(reach.get(left, 0), before + int(self.lengths[left]))
         return max(reach.values(), default=0)
 
     def merge(self, data: bytes) -> list[int]:
@@ -169,88 +144,51 @@ class MergeTable:
         for window in windows:
             tail += window
             ids = self.merge(tail)
-            ends = np.cumsum([len(self.token_bytes[i]) for i in ids])
+            ends = np.cumsum(self.lengths[ids])
             stable = int(np.searchsorted(ends, len(tail) - self.lookahead, side="right"))
             yield ids[:stable]
             tail = tail[ends[stable - 1] if stable else 0 :]
         yield self.merge(tail)
 
     def _piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        if len(data) > _WINDOW_BYTES:
-            steps = range(0, len(data), _WINDOW_BYTES)
-            return b"".join(np.array(ids, "<i4").tobytes() for ids in self.stream(data[i : i + _WINDOW_BYTES] for i in steps))
-        return array("i", self.merge(data)).tobytes()
-
-    def _chunk(self, chunk: str) -> bytes:
-        """Packed ids of a text that begins and ends between pieces."""
-        out = []
-        for m in _PIECE.finditer(chunk):
-            piece = m[0]
-            ids = self.pieces.get(piece) or self.pieces.recall(piece)
-            if ids is None:
-                ids = self._piece(piece)
-                if len(piece) <= _CACHED_CHARS:
-                    self.pieces.store(piece, ids)
-            out.append(ids)
-        return b"".join(out)
-
-    def _window(self, text: str) -> bytes:
-        """Packed ids of a window: its space-separated chunks, most of them seen before."""
-        chunks = text.split(" ")
-        # A cached entry stands for its text after one space; the first chunk has no space before it.
-        found = [None if chunks[0] else b"", *map(self.cache.get, chunks[1:])]
-        last = -1
-        for at in [i for i, ids in enumerate(found) if ids is None] if None in found else ():
-            if at <= last:
-                continue
-            if at and (known := self.cache.recall(chunks[at])) is not None:
-                found[at] = known
-                continue
-            last, chunk = at, chunks[at]
-            # White space before the next space belongs to the same run as that space.
-            while last + 1 < len(chunks) and (not chunk or chunk[-1].isspace()):
-                last += 1
-                chunk += " " + chunks[last]
-                found[last] = b""
-            # Letters after at most one space are a single piece.
-            cut = self._piece if chunk.isalpha() else self._chunk
-            found[at] = cut(" " + chunk if at else chunk)
-            if at and last == at and chunk and not chunk[-1].isspace() and len(chunk) <= _CACHED_CHARS:
-                self.cache.store(chunk, found[at])
-        return b"".join(found)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as packed little-endian 32-bit integers."""
-        out, start = [], 0
-        for special in [*self.special_re.finditer(text), None]:
-            end = special.start() if special else len(text)
-            while start < end:
-                cut = _SAFE_CUT.search(text, start + _WINDOW_CHARS, end) if end - start > _WINDOW_CHARS else None
-                stop = cut.end() if cut else end
-                out.append(self._window(text[start:stop]))
-                start = stop
-            if special:
-                out.append(np.array([self.special[special[0]]], "<i4").tobytes())
-                start = special.end()
-        return b"".join(out)
-
-    def decode(self, ids: np.ndarray) -> str:
+        """Packed tokens of a piece, or of a special token."""
+        if piece in self.special:
+            return array("i", [self.special[piece]]).tobytes()
+        tokens = self.memo[piece]
+        if tokens is None:
+            data = piece.encode()
+            steps = range(0, len(data), _WINDOW_BYTES) if len(data) > _WINDOW_BYTES else ()
+            parts = self.stream(data[i : i + _WINDOW_BYTES] for i in steps) if steps else [self.merge(data)]
+            tokens = b"".join(array("i", ids).tobytes() for ids in parts)
+            self.memo.store(piece, tokens)
+        return tokens
+
+    def _split(self, text: str) -> list[str]:
+        """Pieces of a text; special tokens stand for themselves."""
+        found, start = [], 0
+        for special in self.special_re.finditer(text):
+            found += [*self.pieces(text[start : special.start()]), special[0]]
+            start = special.end()
+        return found + self.pieces(text[start:]) if start else self.pieces(text)
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """Token ids of each text."""
+        return tokens_of_texts([t or "" for t in texts], self._split, lambda new: packed_lists([*map(self._piece, new.to_pylist())]))
+
+    def decode(self, ids: pa.Array) -> str:
         """Text of a row of ids, window by window through an incremental UTF-8 decoder."""
-        machine, token_bytes = codecs.getincrementaldecoder("utf-8")("replace"), self.token_bytes
-        out = [
-            machine.decode(b"".join([token_bytes[i] for i in ids[at : at + _IDS_PER_STEP].tolist()]))
-            for at in range(0, len(ids), _IDS_PER_STEP)
-        ]
-        return "".join([*out, machine.decode(b"", final=True)])
+        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        windows = (ids[at : at + _IDS_PER_STEP] for at in range(0, len(ids), _IDS_PER_STEP))
+        return "".join([*(machine.decode(self.bytes.join(window)) for window in windows), machine.decode(b"", final=True)])
 
 
 _TABLES: dict[str, MergeTable] = {}
 
 
 def _table(key: str, tokenizer_json: str) -> MergeTable:
-    """The merge table of a tokenizer, built once in each Python worker."""
+    """The merge table of a tokenizer; a Python worker keeps the one it used last."""
     if key not in _TABLES:
+        _TABLES.clear()
         _TABLES[key] = MergeTable(tokenizer_json)
     return _TABLES[key]
 
@@ -271,9 +209,7 @@ def encode(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(key, shared.value)
         for texts in batches:
-            packed = [table.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            yield table.encode(texts.to_pylist())
 
     return df.withColumn(ids_col, ids_of(F.col(text_col)))
 
@@ -286,23 +222,31 @@ def decode(df: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: s
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(key, shared.value)
         for rows in batches:
-            ends, ids = rows.offsets.to_numpy(), rows.values.to_numpy(zero_copy_only=False)
-            yield pa.array([table.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.array([table.decode(row.values) if row.is_valid else "" for row in rows], pa.string())
 
-    return df.withColumn(text_col, text_of(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
+    return df.withColumn(text_col, text_of(ids_col))
 
 
 def token_digests(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its token count and SHA-256 digests of its ids (decimal, joined by commas) and of
-    the text decoded from them; equal digests of text and decoded text prove a lossless round trip."""
-    texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    ids = encode(texts, tokenizer_file).drop("text")
-    return decode(ids, tokenizer_file).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    the text decoded from them; equal digests of text and decoded text prove a lossless round trip.
+
+    Texts are encoded, decoded and digested in one pass, so that no ids leave the Python worker."""
+    key, shared = _shared(df.sparkSession, tokenizer_file)
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = _table(key, shared.value)
+        for texts in batches:
+            rows = [row.values for row in table.encode(texts.to_pylist())]
+            columns = [
+                pa.array([*map(len, rows)], pa.int64()),
+                pa.array([hashlib.sha256(table.decimal.join(row)[:-1]).hexdigest() for row in rows], pa.string()),
+                pa.array([hashlib.sha256(table.decode(row).encode()).hexdigest() for row in rows], pa.string()),
+            ]
+            yield pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return df.select(F.col(id_col).alias("doc_id"), digests(text_col).alias("found")).select("doc_id", "found.*")
 
 
 def token_digests_job(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

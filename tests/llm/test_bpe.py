@@ -4,13 +4,13 @@ import hashlib
 import os
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm import bpe
+from tessera.llm import bpe, pieces
 
 FILE = bpe.default_tokenizer()
 ODD_TEXTS = [
@@ -32,21 +32,21 @@ def library():
 
 
 def ids(table, text):
-    return np.frombuffer(table.encode(text), "<i4")
+    return table.encode([text])[0].values
 
 
 @pytest.mark.parametrize("text", ODD_TEXTS[1:], ids=range(1, len(ODD_TEXTS)))
 def test_odd_texts(table, library, text):
     expected = library.encode(text, add_special_tokens=False).ids
-    assert ids(table, text).tolist() == expected
-    assert table.decode(np.array(expected, "<i4")) == library.decode(expected, skip_special_tokens=False) == text
+    assert ids(table, text).to_pylist() == expected
+    assert table.decode(pa.array(expected, pa.int32())) == library.decode(expected, skip_special_tokens=False) == text
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t'sterl-=1aé漢"), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_any_text(text):
     table, library = any_text_tools()
-    assert ids(table, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert ids(table, text).to_pylist() == library.encode(text, add_special_tokens=False).ids
 
 
 def any_text_tools(cache=[]):
@@ -66,12 +66,13 @@ def test_streamed_run_equals_whole_run(table):
 
 
 def test_small_windows_change_nothing(table, library, monkeypatch):
-    monkeypatch.setattr(bpe, "_WINDOW_CHARS", 10)
+    monkeypatch.setattr(pieces, "SLICE_CHARS", 10)
+    monkeypatch.setattr(pieces, "MEMO_BYTES", 600)
     monkeypatch.setattr(bpe, "_IDS_PER_STEP", 1)
     text = "A few words,  then  more\n\n words 漢字😀 and a_very-long-word-without-any-space " * 5
     expected = library.encode(text, add_special_tokens=False).ids
-    assert ids(table, text).tolist() == expected
-    assert table.decode(np.array(expected, "<i4")) == text
+    assert ids(table, text).to_pylist() == expected
+    assert table.decode(pa.array(expected, pa.int32())) == text
 
 
 def test_invalid_bytes_decode_like_the_library(table, library):
@@ -79,7 +80,7 @@ def test_invalid_bytes_decode_like_the_library(table, library):
     for _ in range(300):
         some = [rng.randrange(50257) for _ in range(6)] + [rng.randrange(128, 256) for _ in range(3)]
         rng.shuffle(some)
-        assert table.decode(np.array(some, "<i4")) == library.decode(some, skip_special_tokens=False)
+        assert table.decode(pa.array(some, pa.int32())) == library.decode(some, skip_special_tokens=False)
 
 
 def test_columns(spark, library):
