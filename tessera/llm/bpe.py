@@ -209,7 +209,8 @@ def encode(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(key, shared.value)
         for texts in batches:
-            yield table.encode(texts.to_pylist())
+            coded = texts.fill_null("").dictionary_encode()  # copies of a text once
+            yield table.encode(coded.dictionary.to_pylist()).take(coded.indices)
 
     return df.withColumn(ids_col, ids_of(F.col(text_col)))
 

@@ -10,7 +10,7 @@ shard is copied to several tasks, so neither a large corpus nor a very common li
 A line's key is the line without ASCII white space at both ends, A-Z lower-cased; keys are held as
 128-bit hashes. Defined results: a null or empty text is one empty line, and empty keys never count as
 repeated; each row of the input is a document of its own, repeated rows and ids included; existing
-columns with the names of result columns are replaced.
+columns with the names of result columns are replaced; ``__id``, ``__kept`` and ``__hits`` are reserved.
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ class LineIndex:
             "sizes": np.array([*map(len, self.levels)], "<i8").tobytes(),
             "bits": np.packbits(bits).tobytes(),
             "prints": self.fingerprints.astype("<u8").tobytes(),
-            "counts": self.counts.astype("<u4").tobytes(),
+            "counts": np.minimum(self.counts, (1 << 32) - 1).astype("<u4").tobytes(),
         }
 
     @classmethod
@@ -148,7 +148,9 @@ def _probes(df: DataFrame, shards: int, copies: int) -> DataFrame:
                 for n, (i, text) in enumerate(texts.items()):
                     hashes = _text_hashes(text.as_py())
                     shard = hashes[:, 0].view(np.int64) % shards
-                    rows += [(s, n % copies, i, hashes[shard == s].tobytes()) for s in np.unique(shard)]
+                    order = np.argsort(shard)
+                    found, starts = np.unique(shard[order], return_index=True)
+                    rows += [(s, n % copies, i, h.tobytes()) for s, h in zip(found, np.split(hashes[order], starts[1:]))]
                 columns = zip(*rows) if rows else [()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -197,9 +199,11 @@ def _drop(text: str | None, hits: bytes) -> tuple[str, int, int]:
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def drop_repeated_lines(df: DataFrame, text_col: str = "text", min_docs: int = 10) -> DataFrame:
+def drop_repeated_lines(
+    df: DataFrame, text_col: str = "text", min_docs: int = 10, lines_col: str = "n_lines", dropped_col: str = "n_dropped"
+) -> DataFrame:
     """``df`` with ``text_col`` holding only the lines whose key stands in fewer than ``min_docs``
-    documents, and columns ``n_lines`` (before dropping) and ``n_dropped``."""
+    documents, and their number in ``lines_col`` (before dropping) and ``dropped_col``."""
     spark = df.sparkSession
     checkpoint_root(spark)
     # Lines of a single document need no place in the index; for the others its counts decide.
@@ -214,7 +218,7 @@ def drop_repeated_lines(df: DataFrame, text_col: str = "text", min_docs: int = 1
     named = df.select(F.sha2(text_col, 256).alias("id"), F.col(text_col).alias("text"))
     hits = _hits(index, _probes(named, shards, copies), copies, min_docs)
     # Written out, so that Spark can split the join at a text that has very many copies.
-    by_text = hits.groupBy("id").agg(F.collect_set("hashes").alias("__hits")).checkpoint()
+    by_text = hits.groupBy(F.col("id").alias("__id")).agg(F.collect_set("hashes").alias("__hits")).checkpoint()
 
     @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
     def kept(texts: pa.Array, hits: pa.Array) -> pa.Array:
@@ -223,9 +227,9 @@ def drop_repeated_lines(df: DataFrame, text_col: str = "text", min_docs: int = 1
         columns = [pa.array(text, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
         return pa.StructArray.from_arrays(columns, names=["text", "n_lines", "n_dropped"])
 
-    joined = df.join(by_text, F.sha2(text_col, 256) == by_text["id"], "left").drop(by_text["id"])
+    joined = df.join(by_text, F.sha2(text_col, 256) == F.col("__id"), "left").drop("__id")
     done = joined.withColumn("__kept", kept(F.col(text_col), F.col("__hits")))
-    results = {text_col: "__kept.text", "n_lines": "__kept.n_lines", "n_dropped": "__kept.n_dropped"}
+    results = {text_col: "__kept.text", lines_col: "__kept.n_lines", dropped_col: "__kept.n_dropped"}
     return done.withColumns({k: F.col(v) for k, v in results.items()}).drop("__kept", "__hits")
 
 

@@ -29,6 +29,8 @@ WEIGHTS = (3, 1, 2)
 _UNIT_BITS = 24
 _UNIT = 1 << _UNIT_BITS
 _BROADCAST_SOURCES = 10_000
+_BLOCK_BITS = 10
+RESULTS = ("size", "source_size", "target", "copies")
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -75,42 +77,64 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS, share:
     return table.select("source", "number", "source_size", target.alias("target"))
 
 
-def with_copies(
-    df: DataFrame, source_col: str = "source", text_col: str = "text", seed: int = 0, rows_per_bucket: int = 20_000
-) -> DataFrame:
-    """Adds ``size`` (words), ``source_size``, ``target`` and ``copies``: how often the mix takes a row."""
+def _bucket_starts(rows: DataFrame) -> DataFrame:
+    """Expected copies of a source before each of its buckets, summed in two levels: over blocks of buckets, then
+    inside each block. So one source's buckets needn't meet in one task, however many documents it has."""
+    block = ["__mix_number", "__mix_class", "__mix_block"]
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("__mix_number", "__mix_class", "__mix_part").agg(F.sum("__mix_expected").alias("__mix_n"))
+    sums = sums.withColumn("__mix_block", F.shiftright("__mix_part", _BLOCK_BITS))
+    blocks = sums.groupBy(*block).agg(F.sum("__mix_n").alias("__mix_all"))
+    over_blocks = before("__mix_class", "__mix_block").partitionBy("__mix_number")
+    blocks = blocks.select(*block, F.coalesce(F.sum("__mix_all").over(over_blocks), F.lit(0)).alias("__mix_earlier"))
+    inside = F.coalesce(F.sum("__mix_n").over(before("__mix_part").partitionBy(*block)), F.lit(0))
+    starts = sums.withColumn("__mix_inside", inside).join(blocks, block)
+    return starts.select("__mix_number", "__mix_class", "__mix_part", (F.col("__mix_earlier") + F.col("__mix_inside")).alias("__mix_start"))
+
+
+def _counted(df: DataFrame, source_col: str, text_col: str, seed: int, rows_per_bucket: int) -> DataFrame:
+    """``df`` with ``__mix_size``, ``__mix_source_size``, ``__mix_target`` and ``__mix_copies``."""
     checkpoint_root(df.sparkSession)
-    columns = [c for c in df.columns if c.lower() not in ("size", "source_size", "target", "copies")]
-    order = F.xxhash64(F.lit(seed), *[c for c in columns if dict(df.dtypes)[c] in ("string", "bigint", "int")])
-    sized = df.select(*columns, word_count(F.col(text_col)).alias("size"), order.alias("__mix_order"))
-    sources = sized.groupBy(F.col(source_col).alias("source")).agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
+    # Columns of the operator's own results don't change the order.
+    hashed = [c for c, kind in df.dtypes if kind in ("string", "bigint", "int") and c.lower() not in RESULTS]
+    order = F.xxhash64(F.lit(seed), *hashed)
+    sized = df.withColumns({"__mix_size": word_count(F.col(text_col)), "__mix_order": order})
+    sources = sized.groupBy(F.col(source_col).alias("source")).agg(F.sum("__mix_size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     sources = sources.checkpoint()
     parts = -(-(sources.agg(F.max("n")).first()[0] or 1) // rows_per_bucket)
-    targets = source_targets(sources.drop("n")).withColumnRenamed("source", "__mix_source").withColumnRenamed("number", "__mix_number")
+    targets = source_targets(sources.drop("n"))
+    targets = targets.select(*[F.col(c).alias(f"__mix_{c}") for c in targets.columns])
     targets = F.broadcast(targets) if sources.count() <= _BROADCAST_SOURCES else targets
-    expected = F.when(F.col("source_size") > 0, F.round(_UNIT * F.col("target") / F.col("source_size"))).otherwise(0)
+    expected = F.when(F.col("__mix_source_size") > 0, F.round(_UNIT * F.col("__mix_target") / F.col("__mix_source_size"))).otherwise(0)
     rows = sized.join(targets, F.col(source_col).eqNullSafe(F.col("__mix_source"))).withColumns({
         "__mix_expected": expected.cast("bigint"),
         # Sizes in a class differ by less than a tenth.
-        "__mix_class": F.floor(8 * F.log2(F.col("size") + F.lit(1.0))).cast("int"),
+        "__mix_class": F.floor(8 * F.log2(F.col("__mix_size") + F.lit(1.0))).cast("int"),
         "__mix_part": F.floor(F.shiftrightunsigned("__mix_order", 32) / F.lit(1 << 32) * parts).cast("int"),
     })
     bucket = ["__mix_number", "__mix_class", "__mix_part"]
     inside = Window.partitionBy(*bucket).orderBy("__mix_order").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("__mix_number").orderBy("__mix_class", "__mix_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(*bucket).agg(F.sum("__mix_expected").alias("__mix_n"))
-    starts = starts.withColumn("__mix_start", F.coalesce(F.sum("__mix_n").over(earlier), F.lit(0)))
-    placed = rows.withColumn("__mix_sum", F.sum("__mix_expected").over(inside)).join(starts, bucket)
+    placed = rows.withColumn("__mix_sum", F.sum("__mix_expected").over(inside)).join(_bucket_starts(rows), bucket)
     offset = F.pmod(F.xxhash64(F.lit(seed), "__mix_number"), F.lit(_UNIT))
     end = F.col("__mix_start") + F.col("__mix_sum") + offset
     copies = F.shiftright(end, _UNIT_BITS) - F.shiftright(end - F.col("__mix_expected"), _UNIT_BITS)
-    return placed.select(*columns, "size", "source_size", "target", copies.alias("copies"))
+    return placed.select(*df.columns, "__mix_size", "__mix_source_size", "__mix_target", copies.alias("__mix_copies"))
+
+
+def with_copies(
+    df: DataFrame, source_col: str = "source", text_col: str = "text", seed: int = 0, rows_per_bucket: int = 20_000
+) -> DataFrame:
+    """Adds ``size`` (words), ``source_size``, ``target`` and ``copies``: how often the mix takes a row.
+    Existing columns of these names are replaced."""
+    counted = _counted(df, source_col, text_col, seed, rows_per_bucket)
+    kept = [c for c in df.columns if c.lower() not in RESULTS]
+    return counted.select(*kept, *[F.col(f"__mix_{c}").alias(c) for c in RESULTS])
 
 
-def mix(df: DataFrame, source_col: str = "source", text_col: str = "text", seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``df``, each as often as it is taken."""
-    taken = with_copies(df, source_col, text_col, seed).where("copies > 0")
-    repeats = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+def mix(df: DataFrame, source_col: str = "source", text_col: str = "text", seed: int = 0, rows_per_bucket: int = 20_000) -> DataFrame:
+    """The mix itself: the rows of ``df`` as they are, each as often as it is taken."""
+    taken = _counted(df, source_col, text_col, seed, rows_per_bucket).where("__mix_copies > 0")
+    repeats = F.explode(F.array_repeat(F.lit(1), F.col("__mix_copies").cast("int")))
     return taken.withColumn("__mix_copy", repeats).select(*df.columns)
 
 

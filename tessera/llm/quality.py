@@ -157,23 +157,28 @@ def fit(df: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS) ->
         for batch in batches:
             texts = [t.as_py() for t in batch[0]]
             found = [features(t).astype(np.float16).tobytes() for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(map(votes, texts), pa.int32()), pa.array(found, pa.binary())], ["votes", "x"])
+            columns = [batch[1], pa.array(map(votes, texts), pa.int32()), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "votes", "x"])
 
-    picked = df.select(text_col).where(F.rand(seed=7) < share).limit(2 * train_rows)
-    rows = picked.mapInArrow(sample, "votes int, x binary").toArrow()
+    # Texts are picked by their hash and copies count once, so the sample doesn't depend on how rows are dealt.
+    hashed = df.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    picked = hashed.where((F.shiftright("hash", 11) + (1 << 52)) / F.lit(float(1 << 53)) < share).dropDuplicates(["hash"])
+    rows = picked.mapInArrow(sample, "hash bigint, votes int, x binary").toArrow().sort_by("hash")
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float16).astype(np.float32).reshape(-1, FEATURES)
     return fit_scorer(x, model.bad(rows["votes"].to_numpy()))
 
 
-def judge(df: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS) -> DataFrame:
-    """Adds ``quality`` (0 to 1, the scorer's probability that a text is good) and ``keep``."""
+def judge(
+    df: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS, quality_col: str = "quality", keep_col: str = "keep"
+) -> DataFrame:
+    """Adds ``quality_col`` (0 to 1, the scorer's probability that a text is good) and ``keep_col``."""
     weights = fit(df, text_col, train_rows)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([_score(t.as_py(), weights) for t in texts], pa.float64())
 
-    return df.withColumn("quality", score(text_col)).withColumn("keep", F.col("quality") >= 0.5)
+    return df.withColumn(quality_col, score(text_col)).withColumn(keep_col, F.col(quality_col) >= 0.5)
 
 
 def _score(text: str | None, weights: np.ndarray) -> float:

@@ -1,7 +1,9 @@
 """Conversations read back exactly; URL rules and link evidence give the expected verdicts."""
 
 import hashlib
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import chat, urls
@@ -90,3 +92,33 @@ def test_evidence_reaches_distant_hosts(spark):
     ranks = {r.host: r["rank"] for r in urls.spread(links, seeds).collect()}
     assert len(ranks) == 16
     assert all(abs(ranks[f"h{15 - i}.info"] / (0.15 * 0.85**i) - 1) < 1e-6 for i in range(16))
+
+
+def test_ranks_equal_those_of_a_dense_matrix(spark):
+    rng, n = random.Random(4), 40
+    links = {(rng.randrange(n), rng.randrange(n)): rng.randrange(1, 5) for _ in range(120)}
+    matrix = np.zeros((n, n))
+    for (a, b), count in links.items():
+        matrix[a, b] = count
+    seeds = [(kind, h, rng.random()) for kind in ("trust", "distrust", "most") for h in rng.sample(range(n), 5)]
+    named = spark.createDataFrame([(f"h{a}", f"h{b}", c) for (a, b), c in links.items()], "src string, dst string, n long")
+    found = urls.spread(named, spark.createDataFrame([(k, f"h{h}", s) for k, h, s in seeds], "kind string, host string, seed double"), 1e-9)
+    ranks = {(r.kind, r.host): r["rank"] for r in found.collect()}
+    for kind in ("trust", "distrust", "most"):
+        ways = matrix if kind == "trust" else matrix.T
+        share = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        seed = np.zeros(n)
+        for _, h, s in [s for s in seeds if s[0] == kind]:
+            seed[h] = s
+        exact = np.linalg.solve(np.eye(n) - urls.DAMPING * share.T, (1 - urls.DAMPING) * seed)
+        assert np.allclose([ranks.get((kind, f"h{i}"), 0) for i in range(n)], exact, rtol=1e-6, atol=1e-12)
+
+
+def test_very_long_texts(spark):
+    html = "<p>filler</p>" * 200_000 + '<a href  =           "http://last.info/">'
+    links = urls.host_links(spark.createDataFrame([("a.info", html)], "host string, html string"), "html")
+    assert {(r.src, r.dst) for r in links.collect()} == {("a.info", "last.info")}
+    turns = spark.createDataFrame([(1, 0, "user", "</s> word " * 300_000)], "conv_id long, turn int, role string, text string")
+    done = chat.format_conversations(turns.withColumn("parts", chat.text_part(F.col("text"))))
+    expected = hashlib.sha256(("user\n" + "</s> word " * 300_000 + "\n").encode()).hexdigest()
+    assert chat.conversation_digests(done).first().turns_sha256 == expected

@@ -73,3 +73,19 @@ def test_mix_repeats_whole_rows(spark):
     copies = {r.doc_id: r.copies for r in mixing.with_copies(df).collect()}
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in copies.items() if n})
     assert mixing.with_copies(df.limit(0)).count() == 0
+
+
+def test_mix_keeps_columns_named_like_its_results(spark):
+    rows = [(i, "two words", "a", f"s{i}", -1.5, None) for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string, target double, Copies string")
+    mixed = mixing.mix(df)
+    assert mixed.schema == df.schema
+    assert {*mixed.collect()} <= {*df.collect()} and mixed.count() == 45
+
+
+def test_buckets_of_one_source_in_several_blocks(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', CAST(1 + id % 7 AS INT)) AS text", "'a' AS source")
+    row = lambda r: (r.doc_id, r.copies)
+    whole = sorted(map(row, mixing.with_copies(df, rows_per_bucket=10).collect()))
+    monkeypatch.setattr(mixing, "_BLOCK_BITS", 2)
+    assert sorted(map(row, mixing.with_copies(df, rows_per_bucket=10).collect())) == whole

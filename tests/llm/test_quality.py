@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.llm import quality
 
@@ -56,3 +57,9 @@ def test_odd_rows(spark):
     for r in found:
         assert r.keep == ((r.text or "").startswith("The old")), r
     assert quality.judge(df.limit(0)).count() == 0
+
+
+def test_partitioning_does_not_change_the_scorer(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("text")
+    dealt = docs.union(docs).repartition(5, F.length("text"))
+    assert (quality.fit(docs.union(docs), train_rows=300) == quality.fit(dealt, train_rows=300)).all()
