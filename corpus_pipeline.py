@@ -3,6 +3,11 @@
 Run it over a tables folder with ``run(spark, tables_dir)``; every stage's documents are written as
 Parquet under the shared checkpoint folder and read back, which cuts the lineage, so a lost executor
 repeats one stage at most. ``TOKENIZER_DIR`` names the folder with the tokenizer file.
+
+Defined results: a null, empty or blank text is of low quality and goes in the first stage; of equal rows one
+stays before sources are mixed; every stage of an empty table is empty; long texts are processed whole. Columns of
+the input come through unchanged, whatever their names, but for ``text`` and ``n_chars`` without repeated lines and
+for ``ids``, which the last stage sets. Names that start with ``__`` are reserved.
 """
 
 from __future__ import annotations
@@ -16,12 +21,13 @@ from tessera.sources.tables import load_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return quality.judge(docs).where("keep").select(*docs.columns)
+    judged = quality.judge(docs, quality_col="__quality", keep_col="__keep")
+    return judged.where("__keep").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that stand in ten or more of them; ``n_chars`` follows the text."""
-    kept = lines.drop_repeated_lines(docs)
+    kept = lines.drop_repeated_lines(docs, lines_col="__n_lines", dropped_col="__n_dropped")
     return kept.selectExpr(*["CAST(length(text) AS BIGINT) AS n_chars" if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
