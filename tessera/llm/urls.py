@@ -10,7 +10,7 @@ the host one label above it also count as linked both ways, so evidence reaches
 site. Names under which anyone can register, such as ``co.uk``, are no sites and link nothing.
 
 Defined results: a null URL or one without ``://`` has an empty host and path, no rule fits it and it is
-allowed; pages without HTML have no links; repeated rows are judged alike.
+allowed; pages without HTML have no links; repeated rows are judged alike; very long pages are searched whole.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ DAMPING = 0.85
 TOLERANCE = 1e-4
 LEAST_DISTRUST = 0.3
 _BROADCAST_HOSTS = 100_000
-_LINK = r"""(?i)(?:href|src)\s{0,9}=\s{0,9}["']?[a-z][a-z0-9+.-]{0,20}://([^/?#"'\s>]+)"""
+_ROWS_PER_PARTITION = 200_000
+_LINK = r"""(?i)(?:href|src)\s*+=\s*+["']?[a-z][a-z0-9+.-]*+://([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -87,6 +88,12 @@ def host_links(pages: DataFrame, html_col: str) -> DataFrame:
     return both.where("src <> dst AND src <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
 
+def _fitted(df: DataFrame) -> DataFrame:
+    """A written table in as few partitions as its rows need. Hosts are few beside pages, and a round over
+    them would otherwise write files for every partition of the pages."""
+    return df.coalesce(-(-df.count() // _ROWS_PER_PARTITION) or 1)
+
+
 def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of ``seeds`` (``kind``, ``host``, ``seed``): ``kind``, ``host`` and ``rank``.
 
@@ -98,14 +105,17 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
         ways = ways.union(links.select(F.lit(kind), F.col("dst"), F.col("src"), "n"))
     leaving = ways.groupBy("kind", "src").agg(F.sum("n").alias("all"))
     ways = ways.join(leaving, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("all")).alias("share")).checkpoint()
+    ways, seeds = _fitted(ways), _fitted(seeds.checkpoint())
     # Ranks start at what each host has of its own and only grow from there.
     base = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"), F.lit(0.0).alias("before"))
-    ranks, settled = base, False
+    # Ranks reach every host that links lead to, so the ways bound their number.
+    ranks, settled, parts = base, False, ways.rdd.getNumPartitions() + base.rdd.getNumPartitions()
     while not settled:
         moved = ways.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"])
         moved = moved.select("kind", F.col("dst").alias("host"), (DAMPING * F.col("share") * F.col("rank")).alias("rank"), F.lit(0.0))
         last = ranks.select("kind", "host", F.lit(0.0), "rank")
-        ranks = base.union(moved).union(last).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")).checkpoint()
+        ranks = base.union(moved).union(last).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        ranks = ranks.coalesce(parts).checkpoint()
         settled = ranks.where(F.col("rank") > (1 + tolerance) * F.col("before")).isEmpty()
     return ranks.drop("before")
 
@@ -124,7 +134,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: st
     # The distrust that hosts would have if every page counted as a blocked one does now.
     most = rows.groupBy(F.lit("most").alias("kind"), "host").agg(count)
     totals = totals.union(totals.where("kind = 'distrust'").select(F.lit("most"), "all"))
-    seeds = seeds.union(most).join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("all")).alias("seed")).checkpoint()
+    seeds = seeds.union(most).join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("all")).alias("seed"))
     ranks = spread(host_links(rows, "html"), seeds).groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust", "most")]
     ).where("trust > 0 OR distrust > 0").checkpoint()
