@@ -53,3 +53,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its Hadoop file system."""
     fs, hpath = _on_file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``, none when it doesn't exist."""
+    fs, hpath = _on_file_system(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [f"{path}/{status.getPath().getName()}" for status in found if status.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder with all it holds. Only for folders that the caller made itself."""
+    fs, hpath = _on_file_system(spark, path)
+    fs.delete(hpath, True)

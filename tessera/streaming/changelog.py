@@ -5,21 +5,25 @@ Layout under a table path::
     log/epoch=<id>/        rows a micro-batch changed (rewritten whole if the batch is replayed)
     snapshot/upto=<id>/    current rows as of epoch <id>, written by ``compact``
 
-Readers take the newest snapshot and only the log epochs after it (partition pruning), so the
-cost of reading stays bounded as batches accumulate. Nothing is ever deleted.
+Readers take the newest finished snapshot and only the log epochs after it, so a snapshot takes effect in one
+step: until it is finished, the batches that it replaces are read. ``compact`` then removes what the
+snapshot has replaced, as far as this process wrote it; ``superseded`` lists what earlier runs have left.
+Readers that are still at work on replaced batches should finish before a table is compacted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import path_exists
+from tessera.session import folders_in, path_exists, remove_folder
 
 EPOCH = "epoch"
+# Batch and snapshot folders that this process made; only these are ever removed.
+_MADE: set[str] = set()
 
 
 def log_path(path: str) -> str:
@@ -30,11 +34,18 @@ def snapshot_root(path: str) -> str:
     return f"{path.rstrip('/')}/snapshot"
 
 
+def _write(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    made = folder in _MADE or not path_exists(rows.sparkSession, folder)
+    rows.write.mode(mode).parquet(folder)
+    if made:
+        _MADE.add(folder)
+
+
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that (re)writes each micro-batch to ``log/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path(path)}/{EPOCH}={epoch_id}")
+        _write(batch, f"{log_path(path)}/{EPOCH}={epoch_id}")
 
     return write
 
@@ -49,8 +60,7 @@ def split_epoch_writer(
         batch = batch.persist()
         try:
             for value, (path, cols) in routes.items():
-                rows = batch.where(F.col(column) == value).select(*cols)
-                rows.write.mode("overwrite").parquet(f"{log_path(path)}/{EPOCH}={epoch_id}")
+                epoch_writer(path)(batch.where(F.col(column) == value).select(*cols), epoch_id)
         finally:
             batch.unpersist()
 
@@ -61,60 +71,66 @@ def _with_epoch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
 
 
+def _numbered(spark: SparkSession, root: str, finished: bool = False) -> dict[int, str]:
+    """Folders named ``<column>=<number>`` under ``root``, by number."""
+    folders = {int(f.rsplit("=", 1)[1]): f for f in folders_in(spark, root) if "=" in f.rsplit("/", 1)[-1]}
+    return {n: f for n, f in folders.items() if not finished or path_exists(spark, f"{f}/_SUCCESS")}
+
+
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    root = snapshot_root(path)
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
-
-
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType, after: int | None = None) -> DataFrame:
-    """Every logged row (with its ``epoch``), optionally only epochs after ``after``."""
-    full = _with_epoch(schema)
-    if not path_exists(spark, log_path(path)):
-        return spark.createDataFrame([], full)
-    log = spark.read.schema(full).parquet(log_path(path))
-    return log if after is None else log.where(F.col(EPOCH) > F.lit(after))
-
-
-def current_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key (an aggregate, so no key's history meets in one task)."""
-    upto = _latest_snapshot(spark, path)
-    rows = read_changelog(spark, path, schema, after=upto)
-    if upto is not None:
-        snap = spark.read.schema(schema).parquet(f"{snapshot_root(path)}/upto={upto}")
-        rows = snap.withColumn(EPOCH, F.lit(upto).cast("bigint")).unionByName(rows)
+    return max(_numbered(spark, snapshot_root(path), finished=True), default=None)
+
+
+def read_changelog(spark: SparkSession, path: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The rows of the newest snapshot and of every batch after it, with their ``epoch``; with ``upto``, only
+    batches up to that one."""
+    full, start = _with_epoch(schema), _latest_snapshot(spark, path)
+    rows = spark.createDataFrame([], full)
+    if path_exists(spark, log_path(path)):
+        rows = spark.read.schema(full).parquet(log_path(path))
+    rows = rows if upto is None else rows.where(F.col(EPOCH) <= F.lit(upto))
+    if start is None:
+        return rows
+    snapshot = spark.read.schema(schema).parquet(f"{snapshot_root(path)}/upto={start}")
+    return snapshot.withColumn(EPOCH, F.lit(start).cast("bigint")).unionByName(rows.where(F.col(EPOCH) > F.lit(start)))
+
+
+def current_rows(
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = (), upto: int | None = None
+) -> DataFrame:
+    """The latest row of every key (an aggregate, so no key's history meets in one task); without
+    ``keys``, the table only ever gains rows and all of them are current."""
+    rows = read_changelog(spark, path, schema, upto)
+    if not keys:
+        return rows.drop(EPOCH)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
-    """Writes the current rows as ``snapshot/upto=<last epoch>``; returns that epoch (None when
-    nothing was logged). Safe to run while the query keeps appending later epochs."""
-    log = read_changelog(spark, path, schema)
-    last = log.agg(F.max(EPOCH)).first()[0]
-    if last is None or _latest_snapshot(spark, path) == last:
-        return last
-    # Only epochs up to ``last`` belong in this snapshot.
-    upto = _latest_snapshot(spark, path)
-    rows = read_changelog(spark, path, schema, after=upto).where(F.col(EPOCH) <= F.lit(last))
-    if upto is not None:
-        snap = spark.read.schema(schema).parquet(f"{snapshot_root(path)}/upto={upto}")
-        rows = snap.withColumn(EPOCH, F.lit(upto).cast("bigint")).unionByName(rows)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    bounded = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v")).select(
-        *keys, *[F.col(f"v.{c}").alias(c) for c in values]
-    )
-    bounded.write.mode("errorifexists").parquet(f"{snapshot_root(path)}/upto={last}")
+def compact(
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = (), still: Column | None = None
+) -> int | None:
+    """Rewrites the table to its current rows (those for which ``still`` holds, if given) and returns the epoch
+    up to which it did so, or None when nothing was logged.
+
+    Safe to run while the query keeps appending later epochs, and to repeat: without new batches nothing changes."""
+    done = _latest_snapshot(spark, path)
+    last = max(_numbered(spark, log_path(path), finished=True), default=done)
+    if last is not None and (done is None or last > done):
+        rows = current_rows(spark, path, schema, keys, upto=last)
+        _write(rows if still is None else rows.where(still), f"{snapshot_root(path)}/upto={last}")
+    for folder in superseded(spark, path):
+        if folder in _MADE:
+            remove_folder(spark, folder)
+            _MADE.discard(folder)
     return last
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """Batch and snapshot folders that the newest snapshot has replaced and nobody reads any more."""
+    done = _latest_snapshot(spark, path)
+    if done is None:
+        return []
+    batches, snapshots = _numbered(spark, log_path(path)), _numbered(spark, snapshot_root(path))
+    return [f for n, f in batches.items() if n <= done] + [f for n, f in snapshots.items() if n < done]

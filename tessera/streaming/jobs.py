@@ -7,9 +7,9 @@ Restarting a query with the same checkpoint folder resumes after the last commit
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -83,11 +83,6 @@ def start_rating_histogram(spark: SparkSession, source_dir: str, output: str, ch
     return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "rating_histogram")
 
 
-def compact_rating_histogram(spark: SparkSession, output: str) -> int | None:
-    """Snapshots the histogram's current rows so later reads skip the older batches."""
-    return compact(spark, output, HISTOGRAM_SCHEMA, ["rating"])
-
-
 def rating_histogram_table(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, output, HISTOGRAM_SCHEMA, ["rating"]).orderBy(F.col("rating").asc_nulls_last())
 
@@ -135,9 +130,11 @@ WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.Struc
 def start_word_counts(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
         pattern: str = "*.parquet", available_now: bool = True,
         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running word frequencies of arriving book lines."""
+    """Running word frequencies of arriving book lines; words without any ASCII character can't be shown and
+    aren't stored."""
     s = read_stream(spark, source_dir, BOOK_SCHEMA, pattern, max_files_per_trigger)
-    agg = s.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    found = s.select(F.explode(words(F.col("text"))).alias("word")).where(strip_non_ascii(F.col("word")) != "")
+    agg = found.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "word_counts")
 
 
@@ -145,7 +142,6 @@ def word_counts_table(spark: SparkSession, output: str) -> DataFrame:
     counts = current_rows(spark, output, WORD_COUNT_SCHEMA, ["word"])
     return (
         counts.withColumn("display", strip_non_ascii(F.col("word")))
-        .where(F.col("display") != "")
         .select("word", "display", "count")
         .orderBy("count", "word")
     )
@@ -237,8 +233,8 @@ def start_ratings_ingest(spark: SparkSession, source_dir: str, movies: DataFrame
 
 
 def ingest_status_table(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
-    clean = read_changelog(spark, clean_path, CLEAN_SCHEMA)
-    rejected = read_changelog(spark, quarantine_path, REJECT_SCHEMA)
+    clean = current_rows(spark, clean_path, CLEAN_SCHEMA)
+    rejected = current_rows(spark, quarantine_path, REJECT_SCHEMA)
     return clean.select("seq", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason")).unionByName(
         rejected.select("seq", F.lit("rejected").alias("status"), "reason")
     )
@@ -298,26 +294,53 @@ def streaming_latest_rating_upsert_job(spark: SparkSession, tables_dir: str, out
 DAY_COUNT_SCHEMA = T.StructType(
     [T.StructField("item_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("count", T.LongType())]
 )
+# Days that still take lines, with the newest event time counted in each row.
+OPEN_DAY_SCHEMA = T.StructType([*DAY_COUNT_SCHEMA.fields, T.StructField("newest", T.LongType())])
+OPEN_DAYS, CLOSED_DAYS = "open", "closed"
+
+
+def _still_open(spark: SparkSession, output: str, upto: int | None = None) -> Column:
+    """Whether ``day`` lies behind the last closed one."""
+    closed = read_changelog(spark, f"{output}/{CLOSED_DAYS}", DAY_COUNT_SCHEMA, upto)
+    last = closed.agg(F.max(F.unix_date("day"))).first()[0]
+    return F.lit(True) if last is None else F.unix_date("day") > F.lit(last)
+
+
+def _day_writer(output: str, delay_days: int) -> Callable[[DataFrame, int], None]:
+    """Keeps running counts of the open days, and writes each day's final counts once, when the newest line of
+    the batches before is ``delay_days`` past its end: from then on the query takes no more lines for it."""
+    running, final = epoch_writer(f"{output}/{OPEN_DAYS}"), epoch_writer(f"{output}/{CLOSED_DAYS}")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        running(batch, epoch_id)
+        before = read_changelog(spark, f"{output}/{OPEN_DAYS}", OPEN_DAY_SCHEMA, epoch_id - 1)
+        newest = before.agg(F.max("newest")).first()[0]
+        rows = current_rows(spark, f"{output}/{OPEN_DAYS}", OPEN_DAY_SCHEMA, ["item_id", "day"], upto=epoch_id)
+        over = (F.unix_date("day") + 1 + delay_days) * F.lit(86400).cast("bigint") <= F.lit(newest).cast("bigint")
+        final(rows.where(over & _still_open(spark, output, epoch_id - 1)).drop("newest"), epoch_id)
+
+    return write
 
 
 def start_item_counts_by_day(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                              delay_days: int = 2, pattern: str = "*.parquet", available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Rating lines per item per UTC day of ``ts``; lines later than ``delay_days`` behind the
-    newest event time seen may be dropped, and a day's state is released once the delay passes it."""
+    """Rating lines per item per UTC day of ``ts``. A day is closed and its counts are final once the delay
+    has passed it; lines that arrive later than that are dropped."""
     s = read_stream(spark, source_dir, RATINGS_SCHEMA, pattern, max_files_per_trigger)
     timed = s.where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
     agg = (
         timed.withWatermark("event_time", f"{int(delay_days)} days")
         .groupBy("item_id", F.window("event_time", "1 day"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count(F.lit(1)).alias("count"), F.max("ts").alias("newest"))
         .select(
             "item_id",
             F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
-            "count",
+            "count", "newest",
         )
     )
-    return start_query(agg, epoch_writer(output), checkpoint, "update", available_now, "item_counts_by_day")
+    return start_query(agg, _day_writer(output, int(delay_days)), checkpoint, "update", available_now, "item_counts_by_day")
 
 
 ITEM_COUNTS_BY_DAY_SQL = """
@@ -326,8 +349,15 @@ FROM ratings WHERE ts IS NOT NULL GROUP BY ALL
 """
 
 
+def closed_days_table(spark: SparkSession, output: str) -> DataFrame:
+    """Final counts of the closed days."""
+    return current_rows(spark, f"{output}/{CLOSED_DAYS}", DAY_COUNT_SCHEMA)
+
+
 def item_counts_by_day_table(spark: SparkSession, output: str) -> DataFrame:
-    return current_rows(spark, output, DAY_COUNT_SCHEMA, ["item_id", "day"])
+    """Final counts of the closed days and running counts of the open ones."""
+    rows = current_rows(spark, f"{output}/{OPEN_DAYS}", OPEN_DAY_SCHEMA, ["item_id", "day"]).drop("newest")
+    return closed_days_table(spark, output).unionByName(rows.where(_still_open(spark, output)))
 
 
 def streaming_item_counts_by_day_job(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -336,3 +366,67 @@ def streaming_item_counts_by_day_job(spark: SparkSession, tables_dir: str, outpu
     source, pattern = table_files(spark, tables_dir, "ratings")
     _run(start_item_counts_by_day(spark, source, p.output, p.checkpoint, pattern=pattern))
     return item_counts_by_day_table(spark, p.output)
+
+
+# ---------------------------------------------------------------- compaction of all stored results
+
+# The tables that each job stores: folder under its output, schema and keys.
+STORED = {
+    "streaming_rating_histogram": [("", HISTOGRAM_SCHEMA, ["rating"])],
+    "streaming_popular_items": [("", ITEM_COUNT_SCHEMA, ["item_id"])],
+    "streaming_word_counts": [("", WORD_COUNT_SCHEMA, ["word"])],
+    "streaming_min_temperature": [("", MIN_F_SCHEMA, ["station_id"])],
+    "streaming_node_degree": [("", DEGREE_SCHEMA, ["node_id"])],
+    "streaming_ratings_ingest": [("/clean", CLEAN_SCHEMA, []), ("/quarantine", REJECT_SCHEMA, [])],
+    "streaming_latest_rating_upsert": [("", LATEST_SCHEMA, ["user_id", "item_id"])],
+    "streaming_item_counts_by_day": [
+        (f"/{CLOSED_DAYS}", DAY_COUNT_SCHEMA, []), (f"/{OPEN_DAYS}", OPEN_DAY_SCHEMA, ["item_id", "day"]),
+    ],
+}
+
+
+def compact_results(spark: SparkSession, job: str, output: str) -> int:
+    """Rewrites the stored result of ``job`` at ``output`` to its current rows; returns how many there are."""
+    stored = 0
+    for folder, schema, keys in STORED[job]:
+        # The final counts of closed days are stored on their own.
+        still = _still_open(spark, output) if folder == f"/{OPEN_DAYS}" else None
+        compact(spark, f"{output}{folder}", schema, keys, still)
+        stored += read_changelog(spark, f"{output}{folder}", schema).count()
+    return stored
+
+
+def run_all(spark: SparkSession, landing: str, results: str) -> None:
+    """Brings every job's result under ``results`` up to date with the tables that have arrived in ``landing``."""
+    at = lambda job: {"output": f"{results}/{job}", "checkpoint": f"{results}/{job}-state"}
+    streaming_rating_histogram_job(spark, landing, **at("streaming_rating_histogram"))
+    streaming_popular_items_job(spark, landing, **at("streaming_popular_items"))
+    streaming_word_counts_job(spark, landing, **at("streaming_word_counts"))
+    streaming_min_temperature_job(spark, landing, **at("streaming_min_temperature"))
+    streaming_node_degree_job(spark, landing, **at("streaming_node_degree"))
+    streaming_latest_rating_upsert_job(spark, landing, **at("streaming_latest_rating_upsert"))
+    streaming_item_counts_by_day_job(spark, landing, **at("streaming_item_counts_by_day"))
+    ingest = f"{results}/streaming_ratings_ingest"
+    streaming_ratings_ingest_job(spark, landing, f"{ingest}/clean", f"{ingest}/quarantine", f"{ingest}-state")
+
+
+def land_tables(spark: SparkSession, tables_dir: str, landing: str) -> Iterator[None]:
+    """Delivers the streamed tables to ``landing`` in two parts; ratings arrive in the order of their lines."""
+    ratings = tables.ratings(spark, tables_dir)
+    middle = ratings.agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+    late = {"ratings": F.col("seq") > middle, "book_lines": F.col("line_no") % 2 == 1, "cooccur_lines": F.col("line_no") % 2 == 1,
+            "station_readings": F.hash("station_id", "obs_date") % 2 != 0, "movies": F.lit(False)}
+    for second in (False, True):
+        for name, is_late in late.items():
+            part = tables.load_table(spark, tables_dir, name).where(is_late == F.lit(second))
+            part.write.mode("append").parquet(tables.table_path(landing, name))
+        yield
+
+
+def stream_tables_compaction_job(spark: SparkSession, tables_dir: str, results: str | None = None) -> DataFrame:
+    """Runs every streaming job over tables that arrive in two parts, compacts what they have stored, and
+    returns the number of rows stored for each ``job`` from then on."""
+    results, landing = results or scratch_path(spark, "stream-results"), scratch_path(spark, "landing")
+    for _ in land_tables(spark, tables_dir, landing):
+        run_all(spark, landing, results)
+    return spark.createDataFrame([(job, compact_results(spark, job, f"{results}/{job}")) for job in STORED], "job string, stored_rows bigint")

@@ -10,6 +10,7 @@ from tessera.plans import ratings as R
 from tessera.plans import text as X
 from tessera.plans import weather as W
 from tessera.streaming import jobs as S
+from tessera.streaming.changelog import compact, current_rows, superseded
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 
@@ -82,7 +83,7 @@ def test_restart_does_not_lose_or_repeat(spark, tables_dir, scratch_dir):
     S.start_rating_histogram(spark, src, out, ck, pattern="b*.parquet", max_files_per_trigger=1).awaitTermination()
     S.start_ratings_ingest(spark, src, movies, clean, rej, ck + "-i", pattern="b*.parquet").awaitTermination()
     # A snapshot of the rows so far; later reads combine it with the batches after it.
-    assert S.compact_rating_histogram(spark, out) is not None
+    assert S.compact_results(spark, "streaming_rating_histogram", out) == S.rating_histogram_table(spark, out).count()
     # A restart with nothing new must not count anything twice.
     S.start_rating_histogram(spark, src, out, ck, pattern="b*.parquet").awaitTermination()
     for i in (2, 3):
@@ -112,6 +113,11 @@ def test_item_counts_by_day_with_late_files(spark, tables_dir, scratch_dir):
             if f.endswith(".parquet"):
                 os.link(f"{src}/d{i}/{f}", f"{src}/f{i}-{f}")
         S.start_item_counts_by_day(spark, src, out, ck, pattern="f*.parquet").awaitTermination()
+        if i == 1:
+            closed = {tuple(r) for r in S.closed_days_table(spark, out).collect()}
+    # A closed day has been written once and stays as it is.
+    after = [tuple(r) for r in S.closed_days_table(spark, out).collect()]
+    assert closed and closed <= {*after} and len(after) == len({r[:2] for r in after})
     got = {(r.item_id, r.day): r["count"] for r in S.item_counts_by_day_table(spark, out).collect()}
     day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")).alias("day")
     exact = {(r.item_id, r.day): r["count"] for r in ratings.groupBy("item_id", day).count().collect()}
@@ -148,3 +154,46 @@ def folder_tables(spark, scratch_dir):
         table = spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet")
         table.repartition(3).write.parquet(f"{scratch_dir}/folders/{t}.parquet")
     return f"{scratch_dir}/folders"
+
+
+def test_compaction(spark, scratch_dir):
+    """Results are the same before and after, nothing but current rows is left, and later rows are added."""
+    tables_dir, results, landing = data_dir("sf0.001"), f"{scratch_dir}/compaction/results", f"{scratch_dir}/compaction/landing"
+    batches = {
+        "streaming_rating_histogram": (S.rating_histogram_table, R.rating_histogram_job),
+        "streaming_word_counts": (S.word_counts_table, X.word_counts_job),
+        "streaming_min_temperature": (S.min_temperature_table, W.min_temperature_job),
+        "streaming_node_degree": (S.node_degree_table, G.node_degree_job),
+        "streaming_latest_rating_upsert": (S.latest_rating_table, R.latest_rating_per_pair_job),
+        "streaming_popular_items": (S.popular_items_table, R.popular_items_job),
+    }
+    tables = batches | {
+        "streaming_item_counts_by_day": (S.item_counts_by_day_table, None),
+        "streaming_ratings_ingest": (lambda spark, path: S.ingest_status_table(spark, f"{path}/clean", f"{path}/quarantine"), None),
+    }
+    for _ in S.land_tables(spark, tables_dir, landing):
+        S.run_all(spark, landing, results)
+        before = {job: spark_rows(table(spark, f"{results}/{job}")) for job, (table, _) in tables.items()}
+        stored = {job: S.compact_results(spark, job, f"{results}/{job}") for job in S.STORED}
+        assert stored == {job: S.compact_results(spark, job, f"{results}/{job}") for job in S.STORED}
+        for job, (table, _) in tables.items():
+            assert_same_rows(spark_rows(table(spark, f"{results}/{job}")), before[job])
+            assert stored[job] == len(before[job]) or job == "streaming_popular_items"
+            for folder, _, _ in S.STORED[job]:
+                assert superseded(spark, f"{results}/{job}{folder}") == []
+                assert len(os.listdir(f"{results}/{job}{folder}/snapshot")) == 1
+    for job, (table, batch) in batches.items():
+        assert_same_rows(spark_rows(table(spark, f"{results}/{job}")), spark_rows(batch(spark, tables_dir)))
+    ratings = spark.read.parquet(f"{tables_dir}/ratings.parquet")
+    assert stored["streaming_popular_items"] == ratings.select("item_id").distinct().count()
+    assert stored["streaming_ratings_ingest"] == ratings.count()
+
+
+def test_compaction_leaves_what_others_wrote(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/others", S.HISTOGRAM_SCHEMA
+    for epoch in (0, 1):
+        spark.createDataFrame([(3, epoch + 1)], schema).write.parquet(f"{path}/log/epoch={epoch}")
+    assert compact(spark, path, schema, ["rating"]) == 1
+    assert sorted(superseded(spark, path)) == [f"{path}/log/epoch={n}" for n in (0, 1)]
+    assert os.path.exists(f"{path}/log/epoch=0/_SUCCESS")
+    assert spark_rows(current_rows(spark, path, schema, ["rating"])) == [(3, 2)]
