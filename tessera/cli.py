@@ -13,7 +13,7 @@ import inspect
 import sys
 import typing
 
-from tessera.plans import connections, evaluation, factorization, formats, graph, ratings, recommend, refresh, roster, splits, text, weather
+from tessera.plans import connections, evaluation, factorization, formats, graph, neighbours, ratings, recommend, refresh, roster, splits, text, weather
 from tessera.streaming import deliveries
 from tessera.streaming import jobs as streaming
 
@@ -26,6 +26,7 @@ JOBS = {
     "approx_station_temperature_quantiles": weather.approx_station_temperature_quantiles_job,
     "approx_top_words": text.approx_top_words_job,
     "ascii_titles": formats.ascii_titles_job,
+    "because_you_rated": neighbours.because_you_rated_job,
     "bfs_distances": graph.bfs_distances_job,
     "bfs_progress": graph.bfs_progress_job,
     "chapter_keywords": text.chapter_keywords_job,
@@ -87,6 +88,7 @@ JOBS = {
     "streaming_ratings_ingest": streaming.streaming_ratings_ingest_job,
     "streaming_word_counts": streaming.streaming_word_counts_job,
     "teenagers": roster.teenagers_job,
+    "text_rating_histogram": ratings.text_rating_histogram_job,
     "titles_latin1_roundtrip": formats.titles_latin1_roundtrip_job,
     "top_rated_items": ratings.top_rated_items_job,
     "top_words": text.top_words_job,

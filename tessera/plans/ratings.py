@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import top_k
 from tessera.session import scratch_path
 from tessera.sources import tables
-from tessera.sources.text import write_table
+from tessera.sources.text import whitespace_field, write_table
 
 
 
@@ -378,3 +378,18 @@ def approx_popular_items(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_popular_items_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return approx_popular_items(tables.ratings(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------- straight from text lines
+
+def text_rating_histogram(lines: DataFrame) -> DataFrame:
+    """How many lines (``value``) have each text as their third field, in the order of the text; white space
+    separates fields. Nothing is converted, and lines with fewer fields count nowhere."""
+    stars = whitespace_field(lines, 2, "rating").where(F.col("rating").isNotNull())
+    return stars.groupBy("rating").agg(F.count(F.lit(1)).alias("count")).orderBy("rating")
+
+
+def text_rating_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The histogram of the delivered files that separate fields by white space (``.data``)."""
+    lines = tables.load_table(spark, tables_dir, "rating_deliveries").where(F.col("file_name").endswith(".data"))
+    return text_rating_histogram(lines.select(F.col("line").alias("value")))

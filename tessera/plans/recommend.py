@@ -25,6 +25,8 @@ DEFAULT_BLOCK_ROWS = 4096
 # Default anchors of the one-item and one-user queries when none is given.
 DEFAULT_ITEM = 1
 DEFAULT_USER = 1
+# Pairs are scored from single items only up to this share of the catalogue; a pair of two of them is formed twice.
+MOST_ANCHORS = 0.25
 
 
 def rows_of_raters(ratings: DataFrame, anchor_rows: DataFrame) -> DataFrame:
@@ -39,9 +41,9 @@ def _score(xy: str, xx: str, yy: str) -> Column:
     return safe_cosine(F.col(xy).cast("double"), F.col(xx).cast("double"), F.col(yy).cast("double"))
 
 
-def item_similarities(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def item_similarities(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, value_type: str = "bigint") -> DataFrame:
     """``(item1, item2, score, num_pairs)`` for every co-rated pair ``item1 < item2``."""
-    sums = corating_sums(rating_cells(ratings), block_rows)
+    sums = corating_sums(rating_cells(ratings, value_type=value_type), block_rows)
     return sums.select("item1", "item2", _score("sum_xy", "sum_xx", "sum_yy").alias("score"), "num_pairs")
 
 
@@ -165,20 +167,26 @@ def similar_items_job(
     )
 
 
+def both_ways(sims: DataFrame) -> DataFrame:
+    """Scored pairs under each of their items: ``(item_id, neighbor_id, score, num_pairs)``."""
+    pair = [("item1", "item2"), ("item2", "item1")]
+    one, other = (sims.select(F.col(a).alias("item_id"), F.col(b).alias("neighbor_id"), "score", "num_pairs") for a, b in pair)
+    return one.unionByName(other)
+
+
+def best_neighbours(pairs: DataFrame, min_score: float, min_pairs: int, k: int) -> DataFrame:
+    """The best ``k`` neighbours of each item above both thresholds, ranked 1..k."""
+    strong = pairs.where((F.col("score") > F.lit(float(min_score))) & (F.col("num_pairs") > F.lit(int(min_pairs))))
+    ranked = top_k_per_group(strong, ["item_id"], [F.desc("score"), F.desc("num_pairs"), F.asc("neighbor_id")], k)
+    return ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score", "num_pairs")
+
+
 def similar_items_all(ratings: DataFrame, min_score: float = 0.97, min_pairs: int = 50, k: int = 10) -> DataFrame:
     """For every item, its best ``k`` neighbours above both thresholds, ranked 1..k."""
     sims = item_similarities(ratings).where(
         (F.col("score") > F.lit(float(min_score))) & (F.col("num_pairs") > F.lit(int(min_pairs)))
     )
-    both = sims.select(
-        F.col("item1").alias("item_id"), F.col("item2").alias("neighbor_id"), "score", "num_pairs"
-    ).unionByName(
-        sims.select(F.col("item2").alias("item_id"), F.col("item1").alias("neighbor_id"), "score", "num_pairs")
-    )
-    ranked = top_k_per_group(
-        both, ["item_id"], [F.desc("score"), F.desc("num_pairs"), F.asc("neighbor_id")], k
-    )
-    return ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score", "num_pairs")
+    return best_neighbours(both_ways(sims), min_score, min_pairs, k)
 
 
 SIMILAR_ITEMS_ALL_SQL = f"""
@@ -203,11 +211,19 @@ def similar_items_by_title(
     """Best neighbours of every film whose title contains ``text``, whatever its case.
 
     All matching films are listed, also when several share a title; one without neighbours has a single
-    row with rank 0."""
+    row with rank 0. Only pairs with those films are scored, unless they make up much of the catalogue."""
     wanted = F.lower(F.lit(text.strip()))
     films = movies.where(F.contains(F.lower("title"), wanted)).select("item_id", "title")
     names = movies.select(F.col("item_id").alias("neighbor_id"), F.col("title").alias("neighbor_title"))
-    best = similar_items_all(ratings, min_score, min_pairs, k).join(names, "neighbor_id", "left")
+    if films.count() > MOST_ANCHORS * movies.count():
+        best = similar_items_all(ratings, min_score, min_pairs, k)
+    else:
+        relevant = rows_of_raters(ratings, ratings.join(films, "item_id", "left_semi"))
+        sums = anchored_corating_sums(rating_cells(relevant), films.select(F.col("item_id").alias("item")))
+        score = _score("sum_xy", "sum_aa", "sum_oo").alias("score")
+        pairs = sums.select(F.col("anchor").alias("item_id"), F.col("other").alias("neighbor_id"), score, "num_pairs")
+        best = best_neighbours(pairs, min_score, min_pairs, k)
+    best = best.join(names, "neighbor_id", "left")
     return films.join(best, "item_id", "left").select(
         "item_id", "title", F.coalesce("rank", F.lit(0)).alias("rank"), "neighbor_id", "neighbor_title", "score", "num_pairs"
     )

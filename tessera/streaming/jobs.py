@@ -7,7 +7,7 @@ Restarting a query with the same checkpoint folder resumes after the last commit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -410,23 +410,7 @@ def run_all(spark: SparkSession, landing: str, results: str) -> None:
     streaming_ratings_ingest_job(spark, landing, f"{ingest}/clean", f"{ingest}/quarantine", f"{ingest}-state")
 
 
-def land_tables(spark: SparkSession, tables_dir: str, landing: str) -> Iterator[None]:
-    """Delivers the streamed tables to ``landing`` in two parts; ratings arrive in the order of their lines."""
-    ratings = tables.ratings(spark, tables_dir)
-    middle = ratings.agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
-    late = {"ratings": F.col("seq") > middle, "book_lines": F.col("line_no") % 2 == 1, "cooccur_lines": F.col("line_no") % 2 == 1,
-            "station_readings": F.hash("station_id", "obs_date") % 2 != 0, "movies": F.lit(False)}
-    for second in (False, True):
-        for name, is_late in late.items():
-            part = tables.load_table(spark, tables_dir, name).where(is_late == F.lit(second))
-            part.write.mode("append").parquet(tables.table_path(landing, name))
-        yield
-
-
-def stream_tables_compaction_job(spark: SparkSession, tables_dir: str, results: str | None = None) -> DataFrame:
-    """Runs every streaming job over tables that arrive in two parts, compacts what they have stored, and
-    returns the number of rows stored for each ``job`` from then on."""
-    results, landing = results or scratch_path(spark, "stream-results"), scratch_path(spark, "landing")
-    for _ in land_tables(spark, tables_dir, landing):
-        run_all(spark, landing, results)
-    return spark.createDataFrame([(job, compact_results(spark, job, f"{results}/{job}")) for job in STORED], "job string, stored_rows bigint")
+def compact_all(spark: SparkSession, results: str) -> DataFrame:
+    """Compacts every job's result under ``results``; returns the ``stored_rows`` of each ``job`` from then on."""
+    stored = [(job, compact_results(spark, job, f"{results}/{job}")) for job in STORED]
+    return spark.createDataFrame(stored, "job string, stored_rows bigint")

@@ -171,11 +171,15 @@ def test_compaction(spark, scratch_dir):
         "streaming_item_counts_by_day": (S.item_counts_by_day_table, None),
         "streaming_ratings_ingest": (lambda spark, path: S.ingest_status_table(spark, f"{path}/clean", f"{path}/quarantine"), None),
     }
-    for _ in S.land_tables(spark, tables_dir, landing):
+    for late in (False, True):
+        for name in ("ratings", "movies", "book_lines", "cooccur_lines", "station_readings"):
+            rows = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+            part = rows.where((F.abs(F.hash(rows.columns[0])) % 2 == 1) == late) if name != "movies" else rows.where(str(not late))
+            part.write.mode("append").parquet(f"{landing}/{name}.parquet")
         S.run_all(spark, landing, results)
         before = {job: spark_rows(table(spark, f"{results}/{job}")) for job, (table, _) in tables.items()}
-        stored = {job: S.compact_results(spark, job, f"{results}/{job}") for job in S.STORED}
-        assert stored == {job: S.compact_results(spark, job, f"{results}/{job}") for job in S.STORED}
+        stored = dict(S.compact_all(spark, results).collect())
+        assert stored == dict(S.compact_all(spark, results).collect())
         for job, (table, _) in tables.items():
             assert_same_rows(spark_rows(table(spark, f"{results}/{job}")), before[job])
             assert stored[job] == len(before[job]) or job == "streaming_popular_items"
