@@ -31,12 +31,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import one_by_one
 from tessera.llm.pieces import PATTERN, Memo, TokenBytes, packed_lists, tokens_of_texts
 from tessera.sources.tables import load_table
 
 _WINDOW_BYTES = 4096
 _SHORT_BYTES = 100
 _IDS_PER_STEP = 1 << 16
+_ROWS_PER_STEP = 1000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -175,6 +177,11 @@ class MergeTable:
         """Token ids of each text."""
         return tokens_of_texts([t or "" for t in texts], self._split, lambda new: packed_lists([*map(self._piece, new.to_pylist())]))
 
+    def encode_copies(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text, where copies of a text are encoded once."""
+        coded = texts.fill_null("").dictionary_encode()
+        return self.encode(coded.dictionary.to_pylist()).take(coded.indices)
+
     def decode(self, ids: pa.Array) -> str:
         """Text of a row of ids, window by window through an incremental UTF-8 decoder."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -208,9 +215,9 @@ def encode(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col:
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(key, shared.value)
-        for texts in batches:
-            coded = texts.fill_null("").dictionary_encode()  # copies of a text once
-            yield table.encode(coded.dictionary.to_pylist()).take(coded.indices)
+        for texts in one_by_one(batches):
+            steps = range(0, len(texts) or 1, _ROWS_PER_STEP)
+            yield pa.concat_arrays([table.encode_copies(texts[i : i + _ROWS_PER_STEP]) for i in steps])
 
     return df.withColumn(ids_col, ids_of(F.col(text_col)))
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import one_by_one
 from tessera.sources.tables import load_table
 
 TRAIN_ROWS = 10_000
@@ -143,8 +144,9 @@ def fit(df: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS) ->
     """Weights of the scorer: votes are counted over all rows, about ``train_rows`` rows train it."""
 
     @F.arrow_udf("int")
-    def cast(texts: pa.Array) -> pa.Array:
-        return pa.array([votes(t.as_py()) for t in texts], pa.int32())
+    def cast(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in one_by_one(batches):
+            yield pa.array([votes(t.as_py()) for t in texts], pa.int32())
 
     # At most 3 rows for each labeller to the power of their number come back, whatever the input.
     patterns = {r["votes"]: r["n"] for r in df.groupBy(cast(text_col).alias("votes")).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -154,10 +156,10 @@ def fit(df: DataFrame, text_col: str = "text", train_rows: int = TRAIN_ROWS) ->
     share = min(1.0, train_rows / sum(patterns.values()))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.as_py() for t in batch[0]]
-            found = [features(t).astype(np.float16).tobytes() for t in texts]
-            columns = [batch[1], pa.array(map(votes, texts), pa.int32()), pa.array(found, pa.binary())]
+        for batch in one_by_one(batches):
+            found = [features(t.as_py()).astype(np.float16).tobytes() for t in batch[0]]
+            cast = [votes(t.as_py()) for t in batch[0]]
+            columns = [batch[1], pa.array(cast, pa.int32()), pa.array(found, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["hash", "votes", "x"])
 
     # Texts are picked by their hash and copies count once, so the sample doesn't depend on how rows are dealt.
@@ -175,8 +177,9 @@ def judge(
     weights = fit(df, text_col, train_rows)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array([_score(t.as_py(), weights) for t in texts], pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in one_by_one(batches):
+            yield pa.array([_score(t.as_py(), weights) for t in texts], pa.float64())
 
     return df.withColumn(quality_col, score(text_col)).withColumn(keep_col, F.col(quality_col) >= 0.5)
 
