@@ -46,35 +46,66 @@ def test_largest_products(df, table, monkeypatch, blocks):
         assert rows == [(ids[i], scores[i]) for i in best]
 
 
+def tree(x):
+    order, nodes = topk.Tree.build(x)
+    return order, topk.Tree(x[order], nodes)
+
+
 def test_tree_covers_and_prunes(table):
-    tree = topk.cover_tree(table.astype(float))
-    assert tree.children
-    stack, leaves = [tree], []
-    while stack:
-        node = stack.pop()
-        away = np.linalg.norm(table[node.members] - node.centre, axis=1)
-        assert away.max() <= node.radius + 1e-5
-        stack += node.children
-        leaves += [] if node.children else node.members.tolist()
-    assert sorted(leaves) == [*range(len(table))]
     x = np.floor(table.astype(float) * 1024)
-    search, compared = topk.DualSearch(np.array([-1]), x[:1], np.arange(len(x)), x, 10), []
-    compare = search.compare
-    search.compare = lambda a, b: (compared.append(len(b)), compare(a, b))
-    search.visit(topk.cover_tree(x[:1]), topk.cover_tree(x))
-    assert sum(compared) < len(x) / 2
+    order, rows = tree(x)
+    assert sorted(order.tolist()) == [*range(len(x))]
+    stack, leaves = [0], []
+    while stack:
+        i = stack.pop()
+        members = rows.x[rows.start[i] : rows.stop[i]]
+        assert (np.linalg.norm(members - rows.centre[i], axis=1) <= rows.radius[i] + 1e-6).all()
+        below = rows.children(i)
+        if below:
+            assert [rows.start[c] for c in below] + [rows.stop[i]] == [rows.start[i]] + [rows.stop[c] for c in below]
+        stack += below
+        leaves += [] if below else range(rows.start[i], rows.stop[i])
+    assert sorted(leaves) == [*range(len(x))]
+    search = topk.DualSearch(np.array([-1]), tree(x[:1])[1], order, rows, 10)
+    search.visit()
+    assert search.compared < len(x) / 2
+    # The kth score of an earlier block leaves still less to compare.
+    again = topk.DualSearch(np.array([-1]), tree(x[:1])[1], order, rows, 10, search.worst + 1e9)
+    again.visit()
+    assert again.compared == 0 and not len(again.found[0][0])
 
 
 @pytest.mark.parametrize("large", [1, 2**17])
 def test_products_are_exact_integers(large):
-    x = np.floor(np.random.default_rng(1).standard_normal((90, 8)) * 1024 * large)
-    both = topk.DualSearch(np.arange(5), x[:5], np.arange(90), x, 3)
-    both.visit(topk.cover_tree(x[:5]), topk.cover_tree(x))
-    for i, (ids, scores) in enumerate(both.found):
+    x = np.floor(np.random.default_rng(1).standard_normal((900, 8)) * 1024 * large)
+    q_order, queries = tree(x[:5])
+    order, rows = tree(x)
+    both = topk.DualSearch(q_order, queries, order, rows, 3)
+    both.visit()
+    for i, (ids, scores) in zip(q_order, both.found):
         exact = [sum(int(a) * int(b) for a, b in zip(x[i], row)) for row in x]
         assert [*zip(ids, scores)] == sorted(((j, s) for j, s in enumerate(exact) if j != i), key=lambda p: (-p[1], p[0]))[:3]
 
 
+def test_later_round_skips_parts(df, table, monkeypatch):
+    """On clustered vectors most parts can't reach the kth score of the first one, so queries aren't sent there."""
+    monkeypatch.setattr(vectors, "ROW_BLOCK", 100)
+    sent, packed = [], vectors.packed
+    monkeypatch.setattr(vectors, "packed", lambda rows, *rest: (sent.append(rows), packed(rows, *rest))[1])
+    topk.largest_products(df, df.where("vec_id % 100 = 0 AND vec_id < 1500"))
+    assert sent[1].count() == 15  # the first round: one part each
+    assert sent[2].count() < 15 * 14 / 2
+
+
+def test_scan_abandons_candidates(table):
+    x = np.random.default_rng(2).standard_normal((3000, 64))
+    turn = ann.rotation(64)
+    ids, distances, read = ann.scan(x[0], x[0] @ turn, np.arange(3000), x, (x @ turn).T, 11)
+    exact = np.linalg.norm(x - x[0], axis=1)
+    assert len({*ids} & {*np.argsort(exact)[:11]}) >= 9 and np.allclose(distances, exact[ids])
+    assert read < 0.7 * x.size
+
+
 def test_neighbours(df, table):
     result = found(ann.nearest_neighbours(df, df.where("vec_id % 100 = 0"), probed_share=0.5))
     assert {*range(0, 1500, 100)} <= result.keys()
