@@ -91,7 +91,7 @@ class LabelModel:
     """Accuracies of the labellers and the share of bad documents."""
 
     def __init__(self, patterns: dict[int, int], rounds: int = 100):
-        codes, n = np.array([*patterns]), np.array([*patterns.values()], float)
+        codes, n = np.array(sorted(patterns)), np.array([patterns[code] for code in sorted(patterns)], float)
         cast = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
         self.share = 0.2
         # Chance that a labeller which doesn't abstain votes bad, on good and on bad documents.

@@ -219,7 +219,10 @@ def near_links(prints: DataFrame, max_bits: int = 3, block_rows: int = 2048) ->
                 rest = [x[end:] for x in rest]
 
     placed = _split_hot(grid_cells(prints, max_bits), block_rows)
-    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "src bigint, dst bigint").distinct()
+    # Which links join the trees depends on the order of rows. With a full order a task that runs again, after an executor
+    # was lost, returns the same links; parts of two different sets might not connect a group.
+    ordered = placed.repartition(*keys).sortWithinPartitions(*keys, "fp", "home")
+    return ordered.mapInArrow(links, "src bigint, dst bigint").distinct()
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:

@@ -64,6 +64,18 @@ def test_links_connect_all_near_prints(spark, max_bits, block_rows):
     assert group == plain_groups(prints, max_bits)
 
 
+def test_links_do_not_depend_on_row_order(spark):
+    """A task that runs again gets its rows in another order and has to return the same links."""
+    rng = random.Random(5)
+    centre = rng.getrandbits(62)
+    rows = sorted({(centre ^ 1 << rng.randrange(62) ^ 1 << rng.randrange(62),) for _ in range(400)})
+    found = []
+    for _ in range(2):
+        rng.shuffle(rows)
+        found.append({*simhash.near_links(spark.createDataFrame(rows, "fp bigint")).collect()})
+    assert found[0] == found[1] and found[0]
+
+
 def test_documents(spark):
     base = " ".join(f"word{i}" for i in range(400))
     texts = TEXTS + [base, base.upper(), base + " end", base.replace("word7 ", "other "), base[:900], base]
