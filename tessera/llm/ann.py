@@ -89,7 +89,7 @@ def nearest_neighbours(
     ``vec_id`` and ``score``, the Euclidean distance. ``lists`` defaults to a quarter of the square root
     of the number of rows, at most ``vectors.MOST_PARTS``."""
     checkpoint_root(df.sparkSession)
-    rows, centres = vectors.usable(df, id_col, vector_col, zero=False), {}
+    rows, centres = vectors.usable(df, id_col, vector_col, zero=False).checkpoint(), {}
     for dims, (n, sample) in vectors.samples(rows).items():
         # A length of vector that the sample missed is rare, and gets one list.
         sample = sample if len(sample) else np.zeros((1, dims))

@@ -145,7 +145,7 @@ def largest_products(
         whole = F.transform("v", lambda x: F.floor(x * scale).cast("double"))
         return vectors.usable(rows, id_col, vector_col).select("vec_id", whole.alias("v"))
 
-    rows, centres = integers(df), {}
+    rows, centres = integers(df).checkpoint(), {}
     for dims, (n, sample) in vectors.samples(rows).items():
         # A length of vector that the sample missed is rare, and gets the origin as its only centre.
         picked = sample[net(sample, min(vectors.MOST_PARTS, -(-n // vectors.ROW_BLOCK)))[0]]
