@@ -13,7 +13,7 @@ import inspect
 import sys
 import typing
 
-from tessera.plans import connections, evaluation, factorization, formats, graph, neighbours, ratings, recommend, refresh, roster, splits, text, weather
+from tessera.plans import connections, evaluation, factorization, formats, graph, neighbours, ratings, recommend, refresh, roster, splits, summaries, text, weather
 from tessera.streaming import deliveries
 from tessera.streaming import jobs as streaming
 
@@ -44,6 +44,7 @@ JOBS = {
     "item_rating_summary": ratings.item_rating_summary_job,
     "item_similarities": recommend.item_similarities_job,
     "item_similarities_titled": recommend.item_similarities_titled_job,
+    "item_summary_for_period": summaries.item_summary_for_period_job,
     "kfold_item_knn_rmse": evaluation.kfold_item_knn_rmse_job,
     "kfold_split": splits.kfold_split_job,
     "latest_rating_per_pair": ratings.latest_rating_per_pair_job,
