@@ -27,7 +27,7 @@ from tessera.llm import vectors
 from tessera.session import checkpoint_root
 from tessera.sources.tables import load_table
 
-LEAF = 256
+LEAF = 128
 CHILDREN = 8
 _EXACT = 2.0**53
 
@@ -109,14 +109,18 @@ class DualSearch:
             for child in above:
                 self.visit(child, b)
         else:
-            self.compare(slice(q.start[a], q.stop[a]), slice(rows.start[b], rows.stop[b]))
+            # Last, each query is a node of its own, of radius 0.
+            some = np.arange(q.start[a], q.stop[a])
+            lengths = np.linalg.norm(q.x[some], axis=1)
+            bounds = largest_product(q.x[some] @ rows.centre[b], lengths, rows.length[b], 0.0, rows.radius[b])
+            self.compare(some[bounds >= self.worst[some]], slice(rows.start[b], rows.stop[b]))
 
-    def compare(self, some: slice, members: slice) -> None:
+    def compare(self, some: np.ndarray, members: slice) -> None:
         scores = (self.q.x[some].astype(self.kind) @ self.rows.x[members].astype(self.kind).T).astype(np.int64)
         self.compared += scores.size
         near, ids = scores >= self.worst[some, None], self.ids[members]
         for at in np.flatnonzero(near.any(axis=1)):
-            i, line = some.start + at, scores[at]
+            i, line = some[at], scores[at]
             good = np.flatnonzero(near[at] & (ids != self.q_ids[i]))
             if len(good) > self.k:  # ties with the kth stay for the order by id
                 good = good[line[good] >= np.partition(line[good], -self.k)[-self.k]]
