@@ -51,3 +51,9 @@ def test_positions_never_gather_rows_in_one_task(spark):
 def test_words_stay_in_the_jvm(spark):
     p = plan(X.word_counts_job(spark, data_dir("sf0.001")))
     assert "Python" not in p
+
+
+def test_pairs_are_summed_where_they_are_formed(spark):
+    """Only rating cells are shuffled: no exchange stands above the join of a user's cells."""
+    p = plan(S.item_similarities_job(spark, data_dir("sf0.001"), block_rows=3))
+    assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
