@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k_per_group
 from tessera.plans.recommend import best_neighbours, both_ways, item_similarities
-from tessera.session import checkpoint_root, path_exists, scratch_path
+from tessera.session import path_exists, scratch_path
 from tessera.sources import tables
-from tessera.sources.text import parse_positional, read_ascii_titles, read_lines, write_lines, write_table
+from tessera.sources.text import parse_positional, read_ascii_titles, read_lines, write_lines, write_table, written_out
 from tessera.streaming.deliveries import rating_delivery_import_job
 
 ROWS_PER_FILE = 4_000_000
@@ -25,8 +25,7 @@ def save_neighbours(sims: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
     spark = sims.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"output location already exists: {path}")
-    checkpoint_root(spark)
-    sims = sims.checkpoint()  # sorting over files reads its input twice
+    sims = written_out(sims, "pairs")  # sorting over files reads its input twice
     files = -(-2 * sims.count() // rows_per_file) or 1
     ordered = both_ways(sims).repartitionByRange(files, "item_id", "neighbor_id").sortWithinPartitions("item_id", F.desc("score"))
     write_table(ordered, path)
