@@ -26,8 +26,8 @@ INT_MAX = 2**31 - 1  # ALS ids are 32-bit; wider ids are renumbered densely
 # Scoring meets users and items in blocks of about these sizes.
 BLOCK_ITEMS = 50_000
 BLOCK_USERS = 10_000
-# Scores held at once by one scoring task (users in a chunk times items): about 160 MB of doubles.
-SCORE_CELLS = 20_000_000
+# Scores held at once by one scoring task (users in a chunk times items): 16 MB of doubles, and as much for their order.
+SCORE_CELLS = 2_000_000
 
 
 @dataclass
@@ -182,13 +182,14 @@ def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, score_cells:
     chunk = max(1, score_cells // len(ids))
     for lo in range(0, len(users), chunk):
         part = users.iloc[lo : lo + chunk]
-        scores = np.stack(part["features"].to_numpy()).astype(np.float64) @ factors.T + b_item
+        scores = np.stack(part["features"].to_numpy()).astype(np.float64) @ factors.T
+        scores += b_item
         for row, seen in enumerate(part["rated"]):
             if seen is not None and len(seen):
                 wanted = np.asarray(seen, dtype=np.int64)
                 cols = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
                 scores[row, cols[ids[cols] == wanted]] = -np.inf
-        top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        top = np.argpartition(scores, len(ids) - k, axis=1)[:, len(ids) - k :].copy()  # a view would keep the whole order
         best = np.take_along_axis(scores, top, axis=1)
         keep = np.isfinite(best)
         owner = np.nonzero(keep)[0]

@@ -1,3 +1,7 @@
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.plans import factorization as FZ
@@ -86,3 +90,15 @@ def test_wide_ids_are_renumbered(spark):
     recs = FZ.top_items_per_user(model, wide)
     assert recs.agg(F.min("item_id")).first()[0] > shift
     assert recs.join(wide.select("user_id", "item_id"), ["user_id", "item_id"]).count() == 0
+
+
+def test_scoring_many_users_holds_few_scores_at_once():
+    rng = np.random.default_rng(1)
+    users = pd.DataFrame({"user_id": range(4000), "b_user": 0.0, "features": list(rng.normal(size=(4000, 5))), "rated": [[0]] * 4000})
+    films = [{"item_id": i, "features": f, "b_item": 0.0} for i, f in enumerate(rng.normal(size=(3000, 5)))]
+    tracemalloc.start()
+    best = FZ._score_block(users, pd.DataFrame({"rows": [films]}), 10, FZ.SCORE_CELLS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 40_000 and not (best["item_id"] == 0).any()
+    assert peak < 100e6
