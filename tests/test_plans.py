@@ -57,3 +57,9 @@ def test_pairs_are_summed_where_they_are_formed(spark):
     """Only rating cells are shuffled: no exchange stands above the join of a user's cells."""
     p = plan(S.item_similarities_job(spark, data_dir("sf0.001"), block_rows=3))
     assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
+
+
+def test_pairs_with_wanted_items_are_summed_where_they_are_formed(spark):
+    cells = S.rating_cells(spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet"))
+    p = plan(S.anchored_corating_sums(cells, spark.createDataFrame([(1,), (2,)], "item bigint")))
+    assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
