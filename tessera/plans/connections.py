@@ -6,6 +6,9 @@ come back to the driver.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ from tessera.session import checkpoint_root
 from tessera.sources import tables
 
 DAMPING = 0.85
+# Values of each node that a round is extrapolated from, and rounds after which plain steps end the search.
+KEPT_ROUNDS = 4
+MIXED_ROUNDS = 60
+EDGES_PER_TASK = 2_000_000
 
 
 def routes_to_target(parsed: DataFrame, names: DataFrame, target: int, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
@@ -45,29 +52,57 @@ def routes_to_target_job(
     return routes_to_target(parsed, tables.node_names(spark, tables_dir), target, max_depth)
 
 
+def _mixture(products: np.ndarray) -> list[float]:
+    """Shares, 1 in all, of the last rounds in which their changes cancel out best. ``products`` are the sums
+    over all nodes of each two rounds' changes."""
+    scale = 1 / np.sqrt(np.diag(products))
+    # The small addition keeps shares finite when rounds changed alike.
+    shares = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale)), scale)
+    return [float(x) for x in shares / shares.sum()]
+
+
 def node_influence(parsed: DataFrame, names: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """PageRank of every node: being listed by influential nodes counts for more.
 
     A node hands its influence on in proportion to how often it lists each neighbour; a node that lists
     none hands it to all nodes alike. Rounds end when no value changes by more than ``tolerance`` of
-    itself. The values sum to 1."""
-    checkpoint_root(parsed.sparkSession)
+    itself. The values sum to 1.
+
+    Edges stay in the tasks of their source, so a round only shuffles sums for each node. It starts from a mixture of
+    the last rounds (Anderson acceleration), as large graphs would take about three times as many plain steps."""
+    spark = parsed.sparkSession
+    checkpoint_root(spark)
     edges = edge_list(parsed).checkpoint(eager=True)
     listed = edges.groupBy(F.col("src").alias("node_id")).agg(F.sum("copies").alias("listed"))
     nodes = graph_nodes(parsed).join(listed, "node_id", "left").checkpoint(eager=True)
     n = nodes.count()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_TASK))
+    placed = edges.repartition(tasks, "src").sortWithinPartitions("src").persist()
     ranks = nodes.withColumn("influence", F.lit(1.0 / max(1, n)))
-    change = 1.0
+    ranks = ranks.withColumns({"values": F.array().cast("array<double>"), "changes": F.array().cast("array<float>")})
+    change, rounds = 1.0, 0
     while n and change > tolerance:
         # What nodes without edges of their own hand to everyone.
         idle = ranks.where("listed IS NULL").agg(F.sum("influence")).first()[0] or 0.0
         handed = ranks.select(F.col("node_id").alias("src"), (F.col("influence") / F.col("listed")).alias("each"))
-        received = edges.join(handed, "src").groupBy(F.col("dst").alias("node_id")).agg(F.sum(F.col("each") * F.col("copies")).alias("received"))
-        influence = (1 - DAMPING) / n + DAMPING * (F.coalesce("received", F.lit(0.0)) + idle / n)
-        stepped = ranks.withColumnRenamed("influence", "before").join(received, "node_id", "left")
-        stepped = stepped.select("node_id", "listed", "before", influence.alias("influence")).checkpoint(eager=True)
-        change = stepped.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
-        ranks = stepped.drop("before")
+        received = placed.join(handed.hint("merge"), "src").groupBy(F.col("dst").alias("node_id")).agg(F.sum(F.col("each") * F.col("copies")).alias("received"))
+        value = (1 - DAMPING) / n + DAMPING * (F.coalesce("received", F.lit(0.0)) + idle / n)
+        stepped = ranks.join(received, "node_id", "left").select("node_id", "listed", "influence", "values", "changes", value.alias("value"))
+        rounds += 1
+        kept = min(rounds, KEPT_ROUNDS) if rounds < MIXED_ROUNDS else 1
+        latest = {"values": F.col("value"), "changes": (1 - F.col("influence") / F.col("value")).cast("float")}
+        past = [F.slice(F.concat(F.array(x), c), 1, kept).alias(c) for c, x in latest.items()]
+        largest = F.abs(F.col("value") / F.col("influence") - 1).alias("largest")
+        stepped = stepped.select("node_id", "listed", *past, largest).checkpoint(eager=True)
+        changes = [F.col("changes")[i].cast("double") for i in range(kept)]
+        sums = stepped.agg(F.max("largest"), *[F.sum(a * b) for a in changes for b in changes]).first()
+        change, products = sums[0], np.reshape(sums[1:], (kept, kept))
+        # The last round's values stand as they are.
+        shares = _mixture(products) if change > tolerance else [1.0]
+        mixed = sum(F.col("values")[i] * share for i, share in enumerate(shares))
+        older = [F.slice(c, 1, KEPT_ROUNDS - 1).alias(c) for c in latest]
+        ranks = stepped.select("node_id", "listed", F.greatest(mixed, F.lit((1 - DAMPING) / n)).alias("influence"), *older)
+    placed.unpersist()
     return ranks.join(names.select("node_id", "name"), "node_id", "left").select("node_id", "name", "influence")
 
 

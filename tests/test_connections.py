@@ -52,3 +52,32 @@ def test_influence(spark, folder):
     got = {r.node_id: r.influence for r in C.node_influence_job(spark, data_dir(folder)).collect()}
     assert got == pytest.approx(rank, rel=1e-4)
     assert sum(got.values()) == pytest.approx(1, rel=1e-4)
+
+
+def test_influence_settles_in_few_rounds_without_moving_edges(spark, monkeypatch):
+    """Plain steps take 57 rounds on this chain of nodes."""
+    lines = [(i, i, [j for j in (i - 1, i + 1) if 0 <= j < 400]) for i in range(400)]
+    parsed = spark.createDataFrame(lines, "line_no bigint, node_id bigint, neighbors array<bigint>")
+    names, plans, checkpoint = spark.createDataFrame([], "node_id bigint, name string"), [], type(parsed).checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(parsed), "checkpoint", noted)
+    got = {r.node_id: r.influence for r in C.node_influence(parsed, names).collect()}
+    rank = dict.fromkeys(range(400), 1 / 400)
+    for _ in range(200):
+        new = dict.fromkeys(rank, 0.15 / 400)
+        for _, node, listed in lines:
+            for other in listed:
+                new[other] += 0.85 * rank[node] / len(listed)
+        rank = new
+    assert got == pytest.approx(rank, rel=1e-4)
+    rounds = [p for p in plans if "largest" in p]
+    assert 3 < len(rounds) < 30
+    # The persisted edges are joined where they are: no exchange stands between the join and their scan.
+    for p in rounds:
+        lines = p.split("InMemoryRelation")[0].splitlines()[:-1]
+        assert "InMemoryTableScan" in lines[-1] and "copies" in lines[-1]
+        assert "Exchange" not in "".join(lines[max(i for i, x in enumerate(lines) if "SortMergeJoin" in x):])
