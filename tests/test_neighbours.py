@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from tessera.operators import pairs
 from tessera.plans import neighbours as N
 from tessera.plans import ratings as R
 from tessera.plans import recommend as S
@@ -89,3 +90,16 @@ def test_titles_of_few_films_are_answered_from_those_films(spark, monkeypatch):
     monkeypatch.setattr(S, "MOST_ANCHORS", 0.0)
     assert_same_rows(few, spark_rows(S.similar_items_by_title_job(spark, tables_dir, "the", 0.9, 15)))
     assert any(r[2] for r in few)
+
+
+def test_many_wanted_films_are_dealt_into_groups(spark, monkeypatch):
+    """With sums for many tasks, wanted films aren't copied to each of them, and neighbours stay the same."""
+    tables_dir = data_dir("sf0.01")
+    monkeypatch.setattr(S, "MOST_ANCHORS", 1.0)
+    expected = spark_rows(S.similar_items_by_title_job(spark, tables_dir, "the", 0.9, 15))
+    monkeypatch.setattr(pairs, "SUMS_PER_TASK", 200)
+    cells = S.rating_cells(spark.read.parquet(f"{tables_dir}/ratings.parquet"))
+    films = spark.read.parquet(f"{tables_dir}/movies.parquet").where("lower(title) LIKE '%the%'").selectExpr("item_id AS item")
+    groups, blocks = pairs.anchored_grid(cells, films)
+    assert groups > 1 and blocks > 8
+    assert_same_rows(spark_rows(S.similar_items_by_title_job(spark, tables_dir, "the", 0.9, 15)), expected)
