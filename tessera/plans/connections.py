@@ -78,6 +78,7 @@ def node_influence(parsed: DataFrame, names: DataFrame, tolerance: float = 1e-5)
     n = nodes.count()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / EDGES_PER_TASK))
     placed = edges.repartition(tasks, "src").sortWithinPartitions("src").persist()
+    placed.count()  # Spark knows where persisted edges are once they are there
     ranks = nodes.withColumn("influence", F.lit(1.0 / max(1, n)))
     ranks = ranks.withColumns({"values": F.array().cast("array<double>"), "changes": F.array().cast("array<float>")})
     change, rounds = 1.0, 0
