@@ -169,9 +169,9 @@ def similar_items_job(
 
 def both_ways(sims: DataFrame) -> DataFrame:
     """Scored pairs under each of their items: ``(item_id, neighbor_id, score, num_pairs)``."""
-    pair = [("item1", "item2"), ("item2", "item1")]
-    one, other = (sims.select(F.col(a).alias("item_id"), F.col(b).alias("neighbor_id"), "score", "num_pairs") for a, b in pair)
-    return one.unionByName(other)
+    # Listed twice from one row: a union would form all pairs twice.
+    ends = [F.struct(F.col(a).alias("item_id"), F.col(b).alias("neighbor_id")) for a, b in (("item1", "item2"), ("item2", "item1"))]
+    return sims.select(F.inline(F.array(*ends)), "score", "num_pairs")
 
 
 def best_neighbours(pairs: DataFrame, min_score: float, min_pairs: int, k: int) -> DataFrame:

@@ -63,3 +63,8 @@ def test_pairs_with_wanted_items_are_summed_where_they_are_formed(spark):
     cells = S.rating_cells(spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet"))
     p = plan(S.anchored_corating_sums(cells, spark.createDataFrame([(1,), (2,)], "item bigint")))
     assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
+
+
+def test_neighbours_of_all_items_form_each_pair_once(spark):
+    p = plan(S.similar_items_all_job(spark, data_dir("sf0.001")))
+    assert p.count("SortMergeJoin") == plan(S.item_similarities_job(spark, data_dir("sf0.001"))).count("SortMergeJoin")
