@@ -41,10 +41,15 @@ def _score(xy: str, xx: str, yy: str) -> Column:
     return safe_cosine(F.col(xy).cast("double"), F.col(xx).cast("double"), F.col(yy).cast("double"))
 
 
-def item_similarities(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, value_type: str = "bigint") -> DataFrame:
-    """``(item1, item2, score, num_pairs)`` for every co-rated pair ``item1 < item2``."""
-    sums = corating_sums(rating_cells(ratings, value_type=value_type), block_rows)
-    return sums.select("item1", "item2", _score("sum_xy", "sum_xx", "sum_yy").alias("score"), "num_pairs")
+def item_similarities(
+    ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, value_type: str = "bigint", names: DataFrame | None = None
+) -> DataFrame:
+    """``(item1, item2, score, num_pairs)`` for every co-rated pair ``item1 < item2``, and ``name1`` and ``name2``
+    from ``names`` (``item, name``) if given."""
+    # Dealt by user once, ratings need no other shuffle until their cells are copied.
+    sums = corating_sums(rating_cells(ratings.repartition("user_id"), value_type=value_type), block_rows, names)
+    named = [] if names is None else ["name1", "name2"]
+    return sums.select("item1", "item2", _score("sum_xy", "sum_xx", "sum_yy").alias("score"), "num_pairs", *named)
 
 
 ITEM_SIMILARITIES_SQL = """

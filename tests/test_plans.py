@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tessera.operators import pairs
 from tessera.operators.ranking import ordered_position
 from tessera.plans import graph as G
 from tessera.plans import ratings as R
@@ -59,6 +60,13 @@ def test_pairs_are_summed_where_they_are_formed(spark):
     assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
 
 
+def test_grid_fits_the_pairs_that_share_a_user(spark):
+    """1600 items in 40 groups, whose pairs never leave their group: few tasks hold their sums."""
+    cells = spark.range(2000).selectExpr("id AS user", "explode(sequence(id % 40 * 40, id % 40 * 40 + 39)) AS item")
+    blocks, slices = pairs.grid_size(cells, sums_per_task=10_000)
+    assert blocks <= 6 and slices == 1
+
+
 def test_pairs_with_wanted_items_are_summed_where_they_are_formed(spark):
     cells = S.rating_cells(spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet"))
     p = plan(S.anchored_corating_sums(cells, spark.createDataFrame([(1,), (2,)], "item bigint")))
