@@ -69,14 +69,9 @@ def item_similarities_job(spark: SparkSession, tables_dir: str, block_rows: int
 
 def item_similarities_titled(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every scored pair with both catalogue titles (null when absent); no pair is dropped."""
-    sims = item_similarities(ratings)
-    t1 = movies.select(F.col("item_id").alias("item1"), F.col("title").alias("title1"))
-    t2 = movies.select(F.col("item_id").alias("item2"), F.col("title").alias("title2"))
-    return (
-        sims.join(t1, "item1", "left")
-        .join(t2, "item2", "left")
-        .select("item1", "title1", "item2", "title2", "score", "num_pairs")
-    )
+    titles = movies.select(F.col("item_id").alias("item"), F.col("title").alias("name"))
+    sims = item_similarities(ratings, names=titles).withColumnsRenamed({"name1": "title1", "name2": "title2"})
+    return sims.select("item1", "title1", "item2", "title2", "score", "num_pairs")
 
 
 ITEM_SIMILARITIES_TITLED_SQL = f"""

@@ -9,7 +9,7 @@ from tessera.plans import ratings as R
 from tessera.plans import recommend as S
 from tessera.plans import text as X
 from tessera.plans import weather as W
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 
 def plan(df) -> str:
@@ -60,6 +60,22 @@ def test_pairs_are_summed_where_they_are_formed(spark):
     assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
 
 
+def test_titles_go_to_the_pairs(spark, monkeypatch):
+    """Pairs aren't shuffled for their titles, however large the catalogue, and keep them in any grid."""
+    expected = spark_rows(S.item_similarities_titled_job(spark, data_dir("sf0.001")))
+    monkeypatch.setattr(pairs, "LEAST_PAIRS_PER_TASK", 100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        titled = S.item_similarities_titled_job(spark, data_dir("sf0.001"))
+        above = plan(titled).split("SortMergeJoin")[0]
+        assert above.count("ShuffledHashJoin") == 2 and "Exchange" not in above
+        assert_same_rows(spark_rows(titled), expected)
+        monkeypatch.setattr(pairs, "MOST_PAIRS_PER_TASK", 200)
+        assert_same_rows(spark_rows(S.item_similarities_titled_job(spark, data_dir("sf0.001"))), expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_grid_fits_the_pairs_that_share_a_user(spark):
     """1600 items in 40 groups, whose pairs never leave their group: few tasks hold their sums."""
     cells = spark.range(2000).selectExpr("id AS user", "explode(sequence(id % 40 * 40, id % 40 * 40 + 39)) AS item")
