@@ -246,7 +246,8 @@ def strong_pairs(ratings: DataFrame, min_score: float = 0.97, min_pairs: int = 5
     An item a can only reach num_pairs > ``min_pairs`` with some b if
     sum over users u of c(u, a) * max_item c(u, item) exceeds ``min_pairs`` (c counts a user's
     rows of an item), so items below that bound are removed before any pair is formed."""
-    cells = rating_cells(ratings)
+    # Dealt by user once, ratings need no other shuffle for the users' maxima.
+    cells = rating_cells(ratings.repartition("user_id"))
     user_max = cells.groupBy("user").agg(F.max("c").alias("max_c"))
     bound = (
         cells.join(user_max, "user")

@@ -1,5 +1,7 @@
 """Plan shape: the physical plans keep to built-in operators, pushed-down filters and bounded tasks."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tessera.operators import pairs
@@ -60,6 +62,11 @@ def test_pairs_are_summed_where_they_are_formed(spark):
     assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[0]
 
 
+def test_support_bound_shuffles_ratings_by_user_only(spark):
+    p = plan(S.strong_pairs_job(spark, data_dir("sf0.001")))
+    assert "Exchange hashpartitioning(user_id#" in p and not re.search(r"hashpartitioning\(user_id#\w+, item_id#", p)
+
+
 def test_titles_go_to_the_pairs(spark, monkeypatch):
     """Pairs aren't shuffled for their titles, however large the catalogue, and keep them in any grid."""
     expected = spark_rows(S.item_similarities_titled_job(spark, data_dir("sf0.001")))
