@@ -25,7 +25,8 @@ def save_neighbours(sims: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
     spark = sims.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"output location already exists: {path}")
-    sims = written_out(sims, "pairs")  # sorting over files reads its input twice
+    # Sorting over files reads its input twice. Pairs in order take less disk, here and when they are shuffled.
+    sims = written_out(sims.sortWithinPartitions("item1", "item2"), "pairs")
     files = -(-2 * sims.count() // rows_per_file) or 1
     ordered = both_ways(sims).repartitionByRange(files, "item_id", "neighbor_id").sortWithinPartitions("item_id", F.desc("score"))
     write_table(ordered, path)

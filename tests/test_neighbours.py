@@ -28,6 +28,13 @@ def test_lookup_of_one_film_needs_few_files(spark, scratch_dir):
         N.save_neighbours(sims, path)
 
 
+def test_saved_neighbours_take_little_disk(spark, scratch_dir):
+    sims = S.item_similarities_job(spark, data_dir("sf0.001"))
+    files = N.save_neighbours(sims, f"{scratch_dir}/small-neighbours").inputFiles()
+    groups = [m.row_group(0) for m in (pq.read_metadata(f.removeprefix("file://")) for f in files) if m.num_row_groups]
+    assert groups and all(g.column(0).compression == "ZSTD" for g in groups)
+
+
 def test_because_you_rated(spark, scratch_dir):
     tables_dir, path, (score, pairs, k) = data_dir("sf0.01"), f"{scratch_dir}/because", (0.9, 15, 3)
     got = [tuple(r) for r in N.because_you_rated_job(spark, tables_dir, path, score, pairs, k).collect()]
